@@ -76,8 +76,11 @@ def first_per_code(dim: DataFrame, code: str, order: str) -> DataFrame:
 
 
 def star_cube(fact: DataFrame, calendar: DataFrame, versions: DataFrame, geography: DataFrame,
-              products: DataFrame) -> DataFrame:
-    """Every fact row with the attributes of its dimensions (one output row per fact row)."""
+              products: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Every fact row with the attributes of its dimensions (one output row per fact row).
+
+    ``carry`` names further fact columns to keep (the fact key or other measures).
+    """
     cal = calendar.select("fecha", "anio", "anio_mes", "trimestre", "etiqueta_trim", "es_fin_trimestre")
     ver = versions.select("cod_entidad", "version", F.col("nombre_comercial").alias("entidad"),
                           "grupo_tamanio", "perfil_negocio")
@@ -90,4 +93,20 @@ def star_cube(fact: DataFrame, calendar: DataFrame, versions: DataFrame, geograp
         "fecha", "anio", "anio_mes", "trimestre", "etiqueta_trim", "es_fin_trimestre",
         "cod_entidad", "entidad", "grupo_tamanio", "perfil_negocio",
         "region", "provincia", "canton", "familia", "subfamilia", "nombre_producto",
-        "naturaleza", "cod_fuente", "saldo_total", "saldo_improductivo", "numero_clientes")
+        "naturaleza", "cod_fuente", "saldo_total", "saldo_improductivo", "numero_clientes", *carry)
+
+
+def with_serial_key(df: DataFrame, name: str) -> DataFrame:
+    """Add a dense serial key 1..n.
+
+    The input is checkpointed first so its partitions are fixed; each row then gets its position
+    within its partition plus the row count of all earlier partitions. Only one small row per
+    partition (its count) is aggregated; no row passes through a single task.
+    """
+    fixed = df.checkpoint(eager=True)
+    tagged = fixed.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
+    sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select("_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_off"))
+    position = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
+    return (tagged.join(offsets, "_pid").withColumn(name, F.col("_off") + position + 1)
+            .drop("_pid", "_mid", "_off"))

@@ -64,9 +64,10 @@ class KeyedSet:
         return self.read()
 
 
-def route_by_type(df: DataFrame, type_col: str, roots: dict[str, KeyedSet]) -> dict[str, DataFrame]:
+def route_by_type(df: DataFrame, type_col: str, roots: dict[str, KeyedSet],
+                  order: Sequence[str] | None = None) -> dict[str, DataFrame]:
     """Send each type's rows to its own keyed set (one filter per target)."""
     out = {}
     for kind, target in roots.items():
-        out[kind] = target.upsert(df.filter(F.col(type_col) == kind).drop(type_col))
+        out[kind] = target.upsert(df.filter(F.col(type_col) == kind).drop(type_col), order)
     return out
