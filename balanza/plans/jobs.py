@@ -16,7 +16,7 @@ from balanza.functions.formats import ratio_half_up
 from balanza.functions.text import bank_key, clean_text, legal_status, place_key, trade_name
 from balanza.operators import checks, dimensions, facts, olap
 from balanza.operators.conform import ACTIVO, NO_REGION, PASIVO, rejection_reason
-from balanza.plans.warehouse import Warehouse
+from balanza.plans.warehouse import Warehouse, loaded_warehouse, remember
 from balanza.session import run_dir
 from balanza.sources import storage
 from balanza.sources.audit import append_audit, audit_row
@@ -41,7 +41,8 @@ EXPORT_YEAR = 2025
 
 
 def _wh(spark: SparkSession, folder: str) -> Warehouse:
-    return Warehouse.from_folder(spark, folder)
+    """The staged warehouse of these inputs (loaded on first use in the session)."""
+    return loaded_warehouse(spark, folder)
 
 
 # ---------------------------------------------------------------- conforming and quality

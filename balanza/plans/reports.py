@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from balanza.operators import checks, olap
 from balanza.operators.conform import PASIVO
 from balanza.plans import loads
-from balanza.plans.warehouse import Warehouse
+from balanza.plans.warehouse import Warehouse, loaded_warehouse, remember
 from balanza.session import run_dir
 from balanza.sources.tables import read_table
 from balanza.streaming import analytics
@@ -36,7 +36,7 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 def olap_report(spark: SparkSession, folder: str) -> DataFrame:
     """Period-end balances, delinquency by segment and year, size concentration and top banks."""
-    wh = Warehouse.from_folder(spark, folder)
+    wh = loaded_warehouse(spark, folder)
     cube = wh.cube
     kpi = olap.kpi_delinquency(cube)
     seg = olap.delinquency_by_segment_year(kpi, REPORT_YEAR)
@@ -54,7 +54,7 @@ def olap_report(spark: SparkSession, folder: str) -> DataFrame:
 def warehouse_checks(spark: SparkSession, folder: str) -> DataFrame:
     """The post-load checks: table counts, orphans, source contribution, deposit reconciliation,
     bank history, hierarchy, time coverage, balance identity and constraints."""
-    wh = Warehouse.from_folder(spark, folder)
+    wh = loaded_warehouse(spark, folder)
     fact = wh.fact
     recon = checks.load_reconciliation(wh.rows, fact).filter(F.col("naturaleza") == PASIVO)
     history = checks.scd2_history(wh.versions).agg(
@@ -117,7 +117,7 @@ def ingest_verification(spark: SparkSession, folder: str) -> DataFrame:
     Deposits: staging rows against fact rows plus rejected rows. Loan CSV: input rows against the
     copies folded into the keyed document set. Transactions: shipped lines against event rows.
     """
-    wh = Warehouse.from_folder(spark, folder)
+    wh = loaded_warehouse(spark, folder)
     deposits = wh.rows.filter(F.col("cod_fuente") == "F1_POSTGRES")
     dep_src = deposits.agg(F.count(F.lit(1)).alias("origen"))
     dep_dst = wh.fact.filter(F.col("cod_fuente") == "F1_POSTGRES").agg(F.count(F.lit(1)).alias("escritas"))

@@ -1,10 +1,11 @@
 """The warehouse as one lazy plan: sources -> conformed rows -> dimensions -> fact -> cube.
 
 Every stage is a DataFrame built on demand and memoised on the instance, so a job that needs the
-cube and the dimensions shares one definition of each. With ``stage=True`` the conformed rows are
-checkpointed to the shared checkpoint folder first (one scan of the sources, lineage cut), which is
-how the full load runs at scale; the dimensions then aggregate the staged rows instead of
-re-reading and re-cleaning the raw inputs.
+cube and the dimensions shares one definition of each. With ``stage=True`` the conformed rows and the
+fact are written once as Parquet tables under a run folder of the shared checkpoint folder and read
+back (lineage cut; a lost executor recomputes from the files, not from the sources), which is how
+the load runs at scale: the sources are scanned and cleaned once, the dimensions aggregate the
+staged rows, and every report reads the staged fact instead of re-resolving its keys.
 """
 
 from __future__ import annotations
@@ -15,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from balanza.operators import conform, dimensions, facts
-from balanza.session import checkpoint_dir
-from balanza.sources.tables import read_table
+from balanza.session import run_dir
+from balanza.sources.tables import read_table, table_path
 from balanza.sources.workbook import deposit_sheet_rows, loan_sheet_rows
 
 
@@ -26,12 +27,22 @@ class Warehouse:
         self.spark = spark
         self.deposits_raw, self.loan_csv, self.sheets = deposits, loan_csv, sheets
         self.stage = stage
+        self._stage_root: str | None = None
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, stage: bool = False) -> "Warehouse":
         return cls(spark, read_table(spark, folder, "deposit_rows"), read_table(spark, folder, "loan_rows"),
                    read_table(spark, folder, "sheet_rows"), stage=stage)
 
+    def _staged(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` once as a Parquet table in a new run folder of the shared checkpoint folder
+        and read it back: one pass, lineage cut, and later scans prune columns."""
+        if self._stage_root is None:
+            self._stage_root = run_dir(self.spark, "warehouse-stage")
+        path = f"{self._stage_root}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
     # sources
     @cached_property
     def workbook_loans(self) -> DataFrame:
@@ -48,10 +59,7 @@ class Warehouse:
     @cached_property
     def rows(self) -> DataFrame:
         rows = conform.balance_rows(self.loans, self.deposits_raw)
-        if self.stage:
-            checkpoint_dir(self.spark)
-            rows = rows.checkpoint(eager=True)
-        return rows
+        return self._staged(rows, "rows") if self.stage else rows
 
     # dimensions
     @cached_property
@@ -68,7 +76,8 @@ class Warehouse:
 
     @cached_property
     def versions(self) -> DataFrame:
-        return dimensions.bank_versions(self.rows, self.sizes, self.profiles, self.coverage)
+        versions = dimensions.bank_versions(self.rows, self.sizes, self.profiles, self.coverage)
+        return self._staged(versions, "dim_entidad") if self.stage else versions
 
     @cached_property
     def regions(self) -> DataFrame:
@@ -80,7 +89,8 @@ class Warehouse:
 
     @cached_property
     def geography(self) -> DataFrame:
-        return dimensions.geography(self.rows, self.regions, self.principal)
+        geography = dimensions.geography(self.rows, self.regions, self.principal)
+        return self._staged(geography, "dim_geografia") if self.stage else geography
 
     @cached_property
     def geography_by_code(self) -> DataFrame:
@@ -88,7 +98,8 @@ class Warehouse:
 
     @cached_property
     def products(self) -> DataFrame:
-        return dimensions.products(self.rows)
+        products = dimensions.products(self.rows)
+        return self._staged(products, "dim_producto") if self.stage else products
 
     @cached_property
     def static(self) -> tuple[DataFrame, DataFrame]:
@@ -109,11 +120,13 @@ class Warehouse:
 
     @cached_property
     def fact(self) -> DataFrame:
-        return facts.facts(self.candidates)
+        fact = facts.facts(self.candidates)
+        return self._staged(fact, "fact") if self.stage else fact
 
     @cached_property
     def calendar(self) -> DataFrame:
-        return dimensions.calendar(self.fact, "fecha")
+        calendar = dimensions.calendar(self.fact, "fecha")
+        return self._staged(calendar, "dim_tiempo") if self.stage else calendar
 
     @cached_property
     def cube(self) -> DataFrame:
@@ -139,3 +152,43 @@ class Warehouse:
         for c in counts[1:]:
             total = total.unionByName(c)
         return total.agg(F.sum("n").cast("long").alias("filas"))
+
+
+# Loaded warehouses of this process, one per session and input snapshot.
+_LOADED: dict[tuple, Warehouse] = {}
+
+WAREHOUSE_INPUTS = ("deposit_rows", "loan_rows", "sheet_rows")
+
+
+def input_signature(spark: SparkSession, folder: str, names: tuple[str, ...] = WAREHOUSE_INPUTS) -> tuple:
+    """Paths, sizes and modification times of every file of the input tables."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    entries = []
+    for name in names:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
+        fs = path.getFileSystem(conf)
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            st = files.next()
+            entries.append((str(st.getPath()), int(st.getLen()), int(st.getModificationTime())))
+    return tuple(sorted(entries))
+
+
+def loaded_warehouse(spark: SparkSession, folder: str) -> Warehouse:
+    """The staged warehouse of these inputs, loaded once per session.
+
+    Report jobs read the staged fact and dimensions instead of re-running the load; a change to
+    any input file (path, size or modification time) gives a fresh load.
+    """
+    key = (spark.sparkContext.applicationId, folder.rstrip("/"), input_signature(spark, folder))
+    wh = _LOADED.get(key)
+    if wh is None:
+        wh = Warehouse.from_folder(spark, folder, stage=True)
+        _LOADED[key] = wh
+    return wh
+
+
+def remember(spark: SparkSession, folder: str, wh: Warehouse) -> None:
+    """Register a warehouse a load job has just built for later report jobs of this session."""
+    _LOADED[(spark.sparkContext.applicationId, folder.rstrip("/"), input_signature(spark, folder))] = wh
