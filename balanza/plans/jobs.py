@@ -11,20 +11,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from balanza.functions.dates import utc_midnight_in
 from balanza.functions.formats import ratio_half_up
 from balanza.functions.text import bank_key, clean_text, legal_status, place_key, trade_name
 from balanza.operators import checks, dimensions, facts, olap
-from balanza.operators.conform import ACTIVO, NO_REGION, PASIVO, rejection_reason
-from balanza.plans.warehouse import Warehouse, loaded_warehouse, remember
+from balanza.operators.conform import ACTIVO, NO_REGION, rejection_reason
+from balanza.plans.warehouse import Warehouse, loaded_events_path, loaded_warehouse
 from balanza.session import run_dir
 from balanza.sources import storage
-from balanza.sources.audit import append_audit, audit_row
-from balanza.sources.csv_io import read_loan_csv, write_loan_csv
-from balanza.sources.keyed import KeyedSet
 from balanza.sources.tables import read_table, table_path
 from balanza.streaming import analytics
-from balanza.streaming.events import events_from_lines, invalid_lines, utc_day, valid_events
+from balanza.streaming.events import invalid_lines, utc_day, valid_events
 from balanza.streaming.ingest import (read_windowed_counts, run_ingest, start_windowed_counts)
 from balanza.streaming.poll import AuditLogPoller, health_summary
 
@@ -312,8 +308,9 @@ def _lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def events(spark: SparkSession, folder: str) -> DataFrame:
-    """The event table computed in batch from all shipped lines (same transform as the stream)."""
-    return events_from_lines(_lines(spark, folder), _lookup(spark, folder))
+    """The event table built from all shipped lines (same transform as the stream), written once
+    per session and input snapshot and read back."""
+    return spark.read.parquet(loaded_events_path(spark, folder))
 
 
 def transaction_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -349,7 +346,7 @@ def events_per_minute(spark: SparkSession, folder: str) -> DataFrame:
 def windowed_throughput(spark: SparkSession, folder: str) -> DataFrame:
     """Streaming 10-second window counts with a checkpoint; returns the final result table."""
     root = run_dir(spark, "windowed_throughput")
-    query = start_windowed_counts(spark, table_path(folder, "tx_lines"), f"{root}/result", f"{root}/_checkpoint")
+    query = start_windowed_counts(spark, loaded_events_path(spark, folder), f"{root}/result", f"{root}/_checkpoint")
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from balanza.operators import checks, olap
 from balanza.operators.conform import PASIVO
 from balanza.plans import loads
-from balanza.plans.warehouse import Warehouse, loaded_warehouse, remember
+from balanza.plans.warehouse import Warehouse, loaded_events_path, loaded_warehouse
 from balanza.session import run_dir
 from balanza.sources.tables import read_table
 from balanza.streaming import analytics
-from balanza.streaming.events import events_from_lines
 
 REPORT_MONTH = "2026-05"
 REPORT_YEAR = 2026
@@ -96,7 +95,7 @@ def implementation_diff(spark: SparkSession, folder: str) -> DataFrame:
 
 def event_report(spark: SparkSession, folder: str) -> DataFrame:
     """Event ingest report: totals, latency percentiles, top banks and channels, hourly throughput."""
-    events = events_from_lines(read_table(spark, folder, "tx_lines"), read_table(spark, folder, "bank_lookup"))
+    events = spark.read.parquet(loaded_events_path(spark, folder))
     summary = analytics.event_summary(events)
     hourly = (events.filter(F.col("event_time").isNotNull())
               .groupBy(F.date_trunc("hour", "event_time").alias("hora")).agg(F.count(F.lit(1)).alias("eventos")))
@@ -133,7 +132,7 @@ def ingest_verification(spark: SparkSession, folder: str) -> DataFrame:
            .select(F.lit("cartera_csv_filas").alias("control"), F.col("origen").cast("double"),
                    F.col("destino").cast("double")))
     lines = read_table(spark, folder, "tx_lines")
-    events = events_from_lines(lines, read_table(spark, folder, "bank_lookup"))
+    events = spark.read.parquet(loaded_events_path(spark, folder))
     tx = (lines.agg(F.count(F.lit(1)).alias("origen")).withColumn("_k", F.lit(1))
           .join(events.agg(F.count(F.lit(1)).alias("destino")).withColumn("_k", F.lit(1)), "_k")
           .select(F.lit("transacciones_filas").alias("control"), F.col("origen").cast("double"),

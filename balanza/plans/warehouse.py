@@ -192,3 +192,24 @@ def loaded_warehouse(spark: SparkSession, folder: str) -> Warehouse:
 def remember(spark: SparkSession, folder: str, wh: Warehouse) -> None:
     """Register a warehouse a load job has just built for later report jobs of this session."""
     _LOADED[(spark.sparkContext.applicationId, folder.rstrip("/"), input_signature(spark, folder))] = wh
+
+
+# Event tables of this process, one per session and input snapshot.
+_EVENTS: dict[tuple, str] = {}
+
+EVENT_INPUTS = ("tx_lines", "bank_lookup")
+
+
+def loaded_events_path(spark: SparkSession, folder: str) -> str:
+    """Folder of the event table built in batch from every shipped line, written once per session
+    and input snapshot (the same transform the ingest stream applies per micro-batch)."""
+    from balanza.streaming.events import events_from_lines
+
+    key = (spark.sparkContext.applicationId, folder.rstrip("/"), input_signature(spark, folder, EVENT_INPUTS))
+    path = _EVENTS.get(key)
+    if path is None:
+        path = f"{run_dir(spark, 'event-table')}/events"
+        events_from_lines(read_table(spark, folder, "tx_lines"), read_table(spark, folder, "bank_lookup")) \
+            .write.mode("overwrite").parquet(path)
+        _EVENTS[key] = path
+    return path
