@@ -10,8 +10,10 @@ LOAN_CSV_SCHEMA = (
     "total_saldo decimal(20,2), archivo_origen string"
 )
 
+# Whitespace is data (raw bank names carry leading and trailing blanks), so it is never trimmed.
 _OPTIONS = {"sep": ";", "header": "true", "encoding": "UTF-8", "dateFormat": "yyyy-MM-dd",
-            "nullValue": "", "emptyValue": '""', "quote": '"', "escape": '"'}
+            "nullValue": "", "emptyValue": '""', "quote": '"', "escape": '"',
+            "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def write_loan_csv(df: DataFrame, path: str) -> None:
