@@ -157,19 +157,23 @@ def enrichment_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- keys and facts
 
 
-def loan_region_lookup(spark: SparkSession, folder: str) -> DataFrame:
-    """CSV loan rows with their geography code and region (NO DEFINIDA when unmatched)."""
+def _loans_with_region(spark: SparkSession, folder: str) -> DataFrame:
     wh = _wh(spark, folder)
     loans = wh.loan_csv.withColumn("cod_geografia", place_key(F.col("provincia"), F.col("canton")))
-    geo = wh.geography_by_code.select("cod_geografia", F.col("region").alias("_region"))
-    return loans.join(geo, "cod_geografia", "left").select(
+    geo = wh.geography_by_code.select("cod_geografia", F.col("region").alias("_region"), F.lit(True).alias("_hit"))
+    return loans.join(geo, "cod_geografia", "left")
+
+
+def loan_region_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """CSV loan rows with their geography code and region (NO DEFINIDA when unmatched)."""
+    return _loans_with_region(spark, folder).select(
         "fecha_corte", "entidad", "provincia", "canton", "segmento", "total_saldo", "cod_geografia",
         F.coalesce("_region", F.lit(NO_REGION)).alias("region"))
 
 
 def unmatched_places(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct (province, canton) of CSV loans that found no region."""
-    return (loan_region_lookup(spark, folder).filter(F.col("region") == NO_REGION)
+    """Distinct (province, canton) of CSV loans whose geography code is null or absent from the dimension."""
+    return (_loans_with_region(spark, folder).filter(F.col("_hit").isNull())
             .select("provincia", "canton").distinct())
 
 
@@ -404,3 +408,34 @@ def audit_log_poll(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_health_summary(spark: SparkSession, folder: str) -> DataFrame:
     return health_summary(audit_log_poll(spark, folder))
+
+
+# ---------------------------------------------------------------- load figures
+
+
+def fact_rejects_by_reason(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows the fact load rejects, per nature, source and reason (quality rule or missing key).
+
+    Together with the fact's row count this accounts for every input row: read = written + rejected.
+    """
+    wh = _wh(spark, folder)
+    quality = (wh.rows.filter(F.col("motivo_rechazo").isNotNull())
+               .select("naturaleza", "cod_fuente", F.col("motivo_rechazo").alias("motivo")))
+    missing = wh.candidates.filter(F.col("falta_entidad") | F.col("falta_geografia") | F.col("falta_producto")).select(
+        "naturaleza", "cod_fuente",
+        F.when(F.col("falta_entidad"), F.lit("sin_version")).when(F.col("falta_geografia"), F.lit("sin_geografia"))
+        .otherwise(F.lit("sin_producto")).alias("motivo"))
+    return quality.unionByName(missing).groupBy("naturaleza", "cod_fuente", "motivo").agg(
+        F.count(F.lit(1)).alias("filas"))
+
+
+def deposit_quality_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted and rejected staged deposits, rejects per reason."""
+    split = deposit_quality_split(spark, folder)
+    return split.groupBy(F.coalesce("motivo_rechazo", F.lit("aceptada")).alias("resultado")).agg(
+        F.count(F.lit(1)).alias("filas"))
+
+
+def unmatched_loan_places(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct (province, canton) of CSV loans whose geography code matches no geography row."""
+    return unmatched_places(spark, folder)
