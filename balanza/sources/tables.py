@@ -13,6 +13,16 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one input table; Parquet carries its schema, so scans prune columns and push filters."""
-    return spark.read.parquet(table_path(folder, name))
+def read_table(spark: SparkSession, folder: str, name: str, min_partitions: int | None = None) -> DataFrame:
+    """Read one input table; Parquet carries its schema, so scans prune columns and push filters.
+
+    A table stored as fewer splits than half the session's parallelism (a small file with one row
+    group) is spread round-robin over ``min_partitions`` (default: the session's parallelism) so
+    the per-row work after the scan uses every core. Large tables already scan as many splits and
+    are left as they are, with no extra shuffle.
+    """
+    df = spark.read.parquet(table_path(folder, name))
+    want = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= want:
+        df = df.repartition(want)
+    return df
