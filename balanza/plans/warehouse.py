@@ -34,14 +34,17 @@ class Warehouse:
         return cls(spark, read_table(spark, folder, "deposit_rows"), read_table(spark, folder, "loan_rows"),
                    read_table(spark, folder, "sheet_rows"), stage=stage)
 
-    def _staged(self, df: DataFrame, name: str) -> DataFrame:
+    def _staged(self, df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
         """Write ``df`` once as a Parquet table in a new run folder of the shared checkpoint folder
-        and read it back: one pass, lineage cut, and later scans prune columns."""
+        and read it back: one pass, lineage cut, and later scans prune columns (and partitions)."""
         if self._stage_root is None:
             self._stage_root = run_dir(self.spark, "warehouse-stage")
         path = f"{self._stage_root}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(path)
+        return self.spark.read.parquet(path).select(*df.columns)
 
     # sources
     @cached_property
@@ -121,7 +124,9 @@ class Warehouse:
     @cached_property
     def fact(self) -> DataFrame:
         fact = facts.facts(self.candidates)
-        return self._staged(fact, "fact") if self.stage else fact
+        # Partitioned by snapshot date: reports scoped to a month or quarter end prune partitions
+        # through the calendar join (dynamic partition pruning).
+        return self._staged(fact, "fact", partition_by="fecha") if self.stage else fact
 
     @cached_property
     def calendar(self) -> DataFrame:

@@ -21,8 +21,13 @@ def read_table(spark: SparkSession, folder: str, name: str, min_partitions: int
     the per-row work after the scan uses every core. Large tables already scan as many splits and
     are left as they are, with no extra shuffle.
     """
-    df = spark.read.parquet(table_path(folder, name))
-    want = min_partitions or spark.sparkContext.defaultParallelism
+    return spread(spark.read.parquet(table_path(folder, name)), min_partitions)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over ``min_partitions`` (default: the session's parallelism) when it has
+    at most half as many partitions; otherwise return it unchanged."""
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() * 2 <= want:
-        df = df.repartition(want)
+        return df.repartition(want)
     return df
