@@ -83,7 +83,7 @@ def enrich(parsed: DataFrame, lookup: DataFrame) -> DataFrame:
         F.when(valid, F.coalesce("_g", F.lit(UNKNOWN_CLASS))).alias("grupo_tamanio"),
         F.when(valid, F.coalesce("_p", F.lit(UNKNOWN_CLASS))).alias("perfil_negocio"),
         F.when(valid & (F.col("monto") >= ALERT_THRESHOLD), F.lit("MONTO_ALTO")).alias("alerta"),
-        millis_between("event_time", "shipped_at").cast("int").alias("latencia_ingesta_ms"),
+        millis_between("event_time", "shipped_at").try_cast("int").alias("latencia_ingesta_ms"),
         tags.alias("tags"),
         F.when(~valid, F.col("line")).alias("raw_line"))
 
