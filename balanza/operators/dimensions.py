@@ -46,23 +46,37 @@ def _has_key(c: str = "cod_entidad") -> Column:
     return F.col(c).isNotNull() & (F.col(c) != "")
 
 
+def bank_stats(rows: DataFrame) -> DataFrame:
+    """One pass over the balance rows: per bank, all-period deposit volume, loan sums per profile
+    group and in total, and distinct provinces and canton names. Size class, profile and coverage
+    are all derived from this one aggregate."""
+    seg = F.col("producto")
+    loan = F.col("naturaleza") == ACTIVO
+    group_sums = [F.sum(F.when(loan & seg.isin(*members), F.col("saldo_total"))).alias(f"_g_{name}")
+                  for name, members in PROFILE_GROUPS]
+    return (rows.filter(_has_key()).groupBy("cod_entidad").agg(
+        F.sum(F.when(F.col("naturaleza") == PASIVO, F.col("saldo_total"))).alias("volumen"),
+        *group_sums,
+        F.sum(F.when(loan, F.col("saldo_total"))).alias("_loans"),
+        F.countDistinct("provincia").alias("_np"),
+        F.countDistinct("canton").alias("_nc")))
+
+
 def banks(rows: DataFrame) -> DataFrame:
     """Distinct bank keys seen in any balance row."""
     return rows.filter(_has_key()).select("cod_entidad").distinct()
 
 
-def size_class(rows: DataFrame) -> DataFrame:
-    """Pareto size class from all-period deposits: the running share (including the bank itself,
-    banks sorted by volume descending, then by key) up to 0.70 is GRANDE, up to 0.90 MEDIANO,
-    otherwise, or without deposits, PEQUENO."""
-    volume = (rows.filter((F.col("naturaleza") == PASIVO) & _has_key())
-              .groupBy("cod_entidad").agg(F.sum("saldo_total").alias("volumen")))
+def size_class(stats: DataFrame) -> DataFrame:
+    """Pareto size class from all-period deposits (``stats`` from :func:`bank_stats`): the running
+    share (including the bank itself, banks sorted by volume descending, then by key) up to 0.70 is
+    GRANDE, up to 0.90 MEDIANO, otherwise, or without deposits, PEQUENO."""
     ordered = Window.orderBy(F.col("volumen").desc(), F.col("cod_entidad"))
     running = F.sum("volumen").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     total = F.sum("volumen").over(Window.partitionBy(F.lit(1)))
-    ranked = (volume.filter(F.col("volumen").isNotNull())
+    ranked = (stats.filter(F.col("volumen").isNotNull()).select("cod_entidad", "volumen")
               .withColumn("participacion_acum", running.cast("double") / total.cast("double")))
-    out = banks(rows).join(ranked, "cod_entidad", "left")
+    out = stats.select("cod_entidad").join(ranked, "cod_entidad", "left")
     share = F.col("participacion_acum")
     return out.select(
         "cod_entidad",
@@ -71,35 +85,27 @@ def size_class(rows: DataFrame) -> DataFrame:
         F.when(share <= 0.70, "GRANDE").when(share <= 0.90, "MEDIANO").otherwise("PEQUENO").alias("grupo_tamanio"))
 
 
-def business_profile(rows: DataFrame) -> DataFrame:
-    """Dominant loan segment group at a share of at least one half, else MIXTO."""
-    loans = rows.filter((F.col("naturaleza") == ACTIVO) & _has_key())
-    seg = F.col("producto")
-    sums = [F.sum(F.when(seg.isin(*members), F.col("saldo_total"))).alias(name) for name, members in PROFILE_GROUPS]
-    agg = loans.groupBy("cod_entidad").agg(*sums, F.sum("saldo_total").alias("_total"))
-    total = F.col("_total")
-    shares = {name: F.col(name).cast("double") / total.cast("double") for name, _ in PROFILE_GROUPS}
+def business_profile(stats: DataFrame) -> DataFrame:
+    """Dominant loan segment group at a share of at least one half, else MIXTO (``stats`` from
+    :func:`bank_stats`)."""
+    total = F.col("_loans")
+    shares = {name: F.col(f"_g_{name}").cast("double") / total.cast("double") for name, _ in PROFILE_GROUPS}
     best = F.greatest(*shares.values())
     choice = F.lit("MIXTO")
     for name, _ in reversed(PROFILE_GROUPS):
         choice = F.when(shares[name] == best, F.lit(name)).otherwise(choice)
     profile = F.when(total.isNull() | (total == 0), "MIXTO").when(best >= 0.5, choice).otherwise("MIXTO")
-    prof = agg.select("cod_entidad", profile.alias("perfil_negocio"))
-    return (banks(rows).join(prof, "cod_entidad", "left")
-            .select("cod_entidad", F.coalesce("perfil_negocio", F.lit("MIXTO")).alias("perfil_negocio")))
+    return stats.select("cod_entidad", F.coalesce(profile, F.lit("MIXTO")).alias("perfil_negocio"))
 
 
-def coverage(rows: DataFrame) -> DataFrame:
+def coverage(stats: DataFrame) -> DataFrame:
     """Distinct provinces and canton names per bank; up to 4 provinces LOCAL, up to 14 REGIONAL,
-    else NACIONAL."""
-    counts = (rows.filter(_has_key()).groupBy("cod_entidad")
-              .agg(F.countDistinct("provincia").alias("np"), F.countDistinct("canton").alias("nc")))
-    out = banks(rows).join(counts, "cod_entidad", "left")
-    n_prov = F.coalesce("np", F.lit(0))
-    return out.select(
+    else NACIONAL (``stats`` from :func:`bank_stats`)."""
+    n_prov = F.coalesce("_np", F.lit(0))
+    return stats.select(
         "cod_entidad",
         n_prov.cast("smallint").alias("num_provincias"),
-        F.coalesce("nc", F.lit(0)).cast("smallint").alias("num_cantones"),
+        F.coalesce("_nc", F.lit(0)).cast("smallint").alias("num_cantones"),
         band(n_prov, [4, 14], ["LOCAL", "REGIONAL", "NACIONAL"]).alias("cobertura_geo"))
 
 
@@ -145,21 +151,25 @@ def region_by_province(rows: DataFrame) -> DataFrame:
                       F.col("moda").isNull().alias("es_registro_desconocido"))
 
 
-def principal_canton(rows: DataFrame) -> DataFrame:
-    """Loans plus deposits per (province, canton), all months; exactly one principal canton per
-    province: the largest volume, ties to the smallest canton name."""
-    vol = (rows.filter(F.col("provincia").isNotNull() & F.col("canton").isNotNull())
-           .groupBy("provincia", "canton").agg(F.sum("saldo_total").cast("decimal(38,2)").alias("volumen")))
+def place_stats(rows: DataFrame) -> DataFrame:
+    """One pass per (province, canton): loans plus deposits volume, all months, and the number of
+    distinct cleaned raw bank names seen there."""
+    return (rows.filter(F.col("provincia").isNotNull() & F.col("canton").isNotNull())
+            .groupBy("provincia", "canton")
+            .agg(F.sum("saldo_total").cast("decimal(38,2)").alias("volumen"),
+                 F.countDistinct("nombre_entidad").alias("n_ent")))
+
+
+def principal_canton(stats: DataFrame) -> DataFrame:
+    """Exactly one principal canton per province: the largest volume, ties to the smallest canton
+    name (``stats`` from :func:`place_stats`)."""
     w = Window.partitionBy("provincia").orderBy(F.col("volumen").desc_nulls_last(), F.col("canton"))
-    return vol.select("provincia", "canton", "volumen", (F.row_number().over(w) == 1).alias("es_canton_principal"))
+    return stats.select("provincia", "canton", "volumen", (F.row_number().over(w) == 1).alias("es_canton_principal"))
 
 
-def geography(rows: DataFrame, regions: DataFrame, principal: DataFrame) -> DataFrame:
-    """Geography dimension: one row per cleaned (province, canton)."""
-    places = (rows.filter(F.col("provincia").isNotNull() & F.col("canton").isNotNull())
-              .groupBy("provincia", "canton")
-              .agg(F.countDistinct("nombre_entidad").alias("n_ent")))
-    out = (places.join(regions, "provincia", "left")
+def geography(stats: DataFrame, regions: DataFrame, principal: DataFrame) -> DataFrame:
+    """Geography dimension: one row per cleaned (province, canton) of ``stats``."""
+    out = (stats.select("provincia", "canton", "n_ent").join(regions, "provincia", "left")
            .join(principal.select("provincia", "canton", "es_canton_principal"), ["provincia", "canton"], "left"))
     code = place_key(F.col("provincia"), F.col("canton"))
     out = out.select("*", code.alias("cod_geografia"))

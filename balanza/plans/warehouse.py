@@ -65,17 +65,21 @@ class Warehouse:
         return self._staged(rows, "rows") if self.stage else rows
 
     # dimensions
+    @cached_property
+    def bank_stats(self) -> DataFrame:
+        return dimensions.bank_stats(self.rows)
+
     @cached_property
     def sizes(self) -> DataFrame:
-        return dimensions.size_class(self.rows)
+        return dimensions.size_class(self.bank_stats)
 
     @cached_property
     def profiles(self) -> DataFrame:
-        return dimensions.business_profile(self.rows)
+        return dimensions.business_profile(self.bank_stats)
 
     @cached_property
     def coverage(self) -> DataFrame:
-        return dimensions.coverage(self.rows)
+        return dimensions.coverage(self.bank_stats)
 
     @cached_property
     def versions(self) -> DataFrame:
@@ -86,13 +90,17 @@ class Warehouse:
     def regions(self) -> DataFrame:
         return dimensions.region_by_province(self.rows)
 
+    @cached_property
+    def place_stats(self) -> DataFrame:
+        return dimensions.place_stats(self.rows)
+
     @cached_property
     def principal(self) -> DataFrame:
-        return dimensions.principal_canton(self.rows)
+        return dimensions.principal_canton(self.place_stats)
 
     @cached_property
     def geography(self) -> DataFrame:
-        geography = dimensions.geography(self.rows, self.regions, self.principal)
+        geography = dimensions.geography(self.place_stats, self.regions, self.principal)
         return self._staged(geography, "dim_geografia") if self.stage else geography
 
     @cached_property
