@@ -23,16 +23,19 @@ from balanza.sources.workbook import deposit_sheet_rows, loan_sheet_rows
 
 class Warehouse:
     def __init__(self, spark: SparkSession, deposits: DataFrame, loan_csv: DataFrame, sheets: DataFrame,
-                 stage: bool = False):
+                 stage: bool = False, stage_root: str | None = None):
         self.spark = spark
         self.deposits_raw, self.loan_csv, self.sheets = deposits, loan_csv, sheets
         self.stage = stage
-        self._stage_root: str | None = None
+        self._stage_root: str | None = stage_root
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str, stage: bool = False) -> "Warehouse":
+    def from_folder(cls, spark: SparkSession, folder: str, stage: bool = False,
+                    stage_root: str | None = None) -> "Warehouse":
+        """The warehouse of the tables under ``folder``; staged tables go to ``stage_root`` (default:
+        a new run folder of the shared checkpoint folder)."""
         return cls(spark, read_table(spark, folder, "deposit_rows"), read_table(spark, folder, "loan_rows"),
-                   read_table(spark, folder, "sheet_rows"), stage=stage)
+                   read_table(spark, folder, "sheet_rows"), stage=stage, stage_root=stage_root)
 
     def _staged(self, df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
         """Write ``df`` once as a Parquet table in a new run folder of the shared checkpoint folder
