@@ -204,50 +204,62 @@ def star_cube(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kpi_delinquency(spark: SparkSession, folder: str) -> DataFrame:
+    """Gross and non-performing loans and delinquency percentage by year, month, bank, size and segment."""
     return olap.kpi_delinquency(_wh(spark, folder).cube)
 
 
 def kpi_intermediation(spark: SparkSession, folder: str) -> DataFrame:
+    """Loans, deposits and loan-to-deposit ratio by year, month, bank, region and province."""
     return olap.kpi_intermediation(_wh(spark, folder).cube)
 
 
 def kpi_market_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Share and rank of each bank-province balance within its month and nature."""
     return olap.kpi_market_share(_wh(spark, folder).cube)
 
 
 def kpi_evolution(spark: SparkSession, folder: str) -> DataFrame:
+    """System balance per month and nature with the previous month's balance and the change."""
     return olap.kpi_evolution(_wh(spark, folder).cube)
 
 
 def hierarchy_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Loans and deposits of the report month by canton, with province, region and grand totals."""
     return olap.hierarchy_rollup(_wh(spark, folder).cube, REPORT_MONTH)
 
 
 def quarter_end_pivot(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarter-end balances in billions, one column per nature."""
     return olap.quarter_end_pivot(_wh(spark, folder).cube)
 
 
 def delinquency_by_segment_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Delinquency as a ratio of sums per credit segment for the report year, and per year."""
     return olap.delinquency_by_segment_year(olap.kpi_delinquency(_wh(spark, folder).cube), REPORT_YEAR)
 
 
 def size_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """Banks and share of deposits per size class in the report month."""
     return olap.size_concentration(_wh(spark, folder).cube, REPORT_MONTH)
 
 
 def top_depositors(spark: SparkSession, folder: str) -> DataFrame:
+    """The banks with the largest deposits in the report month, with client totals."""
     return olap.top_depositors(_wh(spark, folder).cube, REPORT_MONTH, TOP_K)
 
 
 def cube_slice(spark: SparkSession, folder: str) -> DataFrame:
+    """Gross and non-performing loans per month and bank for one region and quarter."""
     return olap.cube_slice(_wh(spark, folder).cube, **SLICE)
 
 
 def monthly_balance_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Balance and rows per calendar month, empty months kept."""
     return olap.monthly_balance_histogram(_wh(spark, folder).cube)
 
 
 def nonperforming_by_family(spark: SparkSession, folder: str) -> DataFrame:
+    """Non-performing balance per product family over all months, largest first."""
     return olap.nonperforming_by_family(_wh(spark, folder).cube)
 
 
@@ -260,6 +272,7 @@ def amount_format_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def table_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Row count of each warehouse table."""
     return checks.table_counts(_wh(spark, folder).tables())
 
 
@@ -280,18 +293,22 @@ def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scd2_history(spark: SparkSession, folder: str) -> DataFrame:
+    """All versions of banks that have more than one."""
     return checks.scd2_history(_wh(spark, folder).versions)
 
 
 def hierarchy_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct provinces and cantons per region of the geography dimension."""
     return checks.hierarchy_profile(_wh(spark, folder).geography)
 
 
 def time_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """First and last month, snapshots and distinct years of the time dimension."""
     return checks.time_coverage(_wh(spark, folder).calendar)
 
 
 def balance_identity(spark: SparkSession, folder: str) -> DataFrame:
+    """Loan fact rows whose total differs from the sum of its parts by more than five cents."""
     return checks.balance_identity(_wh(spark, folder).fact)
 
 
@@ -332,18 +349,22 @@ def stream_invalid_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def event_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One-row summary of the event table: counts, amount, alerts, span and rate."""
     return analytics.event_summary(events(spark, folder))
 
 
 def event_top_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """Top channels, size classes, transaction types and banks by event count, with shares."""
     return analytics.top_terms(events(spark, folder))
 
 
 def latency_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest latency p50, p90, p95 and p99 over valid events, with the exact count."""
     return analytics.latency_percentiles(events(spark, folder))
 
 
 def events_per_minute(spark: SparkSession, folder: str) -> DataFrame:
+    """Events per UTC minute of event time, empty minutes kept."""
     return analytics.events_per_minute(events(spark, folder))
 
 
@@ -358,22 +379,27 @@ def windowed_throughput(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def windowed_latency_p95(spark: SparkSession, folder: str) -> DataFrame:
+    """p95 ingest latency per one-minute event-time window."""
     return analytics.windowed_latency(events(spark, folder))
 
 
 def enrichment_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid events per size class and how many miss the bank dictionary."""
     return analytics.enrichment_coverage(events(spark, folder))
 
 
 def folded_place_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Events whose province or canton matches the search tokens, ignoring case and accents."""
     return analytics.place_search(events(spark, folder), SEARCH_QUERY)
 
 
 def event_time_parse(spark: SparkSession, folder: str) -> DataFrame:
+    """Event times read as ISO-8601 with offset or as local Guayaquil time, with the rule used."""
     return analytics.event_times(events(spark, folder))
 
 
 def high_amount_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """High-value alerts per UTC day and bank: count, amount and rejected."""
     return analytics.high_amount_alerts(events(spark, folder))
 
 
@@ -407,6 +433,7 @@ def audit_log_poll(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_health_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs per process and load health with rows read and rejected and total duration."""
     return health_summary(audit_log_poll(spark, folder))
 
 
