@@ -264,6 +264,7 @@ def nonperforming_by_family(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def amount_format_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Deposits per region at the latest snapshot, in millions, formatted for a Spanish report."""
     wh = _wh(spark, folder)
     return olap.deposits_by_region_report(wh.fact, wh.geography_by_code)
 
@@ -277,17 +278,20 @@ def table_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_orphan_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows whose key matches no dimension row, per key."""
     wh = _wh(spark, folder)
     return checks.fact_orphan_counts(wh.fact, wh.calendar, wh.versions, wh.geography, wh.products,
                                      wh.operations, wh.sources)
 
 
 def source_contribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows and balance per data source; the catalog source reports its catalog rows."""
     wh = _wh(spark, folder)
     return checks.source_contribution(wh.fact, wh.sources, wh.catalog_rows())
 
 
 def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and balance per nature at the source end, the fact end and their difference."""
     wh = _wh(spark, folder)
     return checks.load_reconciliation(wh.rows, wh.fact)
 
@@ -313,6 +317,7 @@ def balance_identity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def constraint_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Not-null, unique and non-negative rule violations of the warehouse tables."""
     wh = _wh(spark, folder)
     return checks.constraint_check(wh.versions, wh.geography, wh.products, wh.calendar, wh.fact)
 
