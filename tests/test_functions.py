@@ -108,3 +108,19 @@ def test_ratio_half_up_and_format(spark):
     assert [str(x) if x is not None else None for x in got] == ["12.50", "0.00", None]
     assert one(spark, format_amount_es(F.col("x").cast("decimal(20,2)")), "1234.5") == "1.234,50"
     assert one(spark, format_amount_es(F.col("x").cast("decimal(20,2)")), None) == "-"
+
+
+def test_load_health(spark):
+    from balanza.streaming.poll import load_health
+    df = spark.createDataFrame([("OK", 0), ("OK", 3), ("OK", None), ("ok", 0), ("OK ", 0), (None, 0), ("ERROR", 0)],
+                               "estado string, r long")
+    got = [r["h"] for r in df.select(load_health(F.col("estado"), F.col("r")).alias("h")).collect()]
+    assert got == ["OK", "CON_RECHAZOS", "OK", "ERROR", "ERROR", "ERROR", "ERROR"]
+
+
+def test_row_delinquency_counts_null_parts_as_zero(spark):
+    from balanza.plans.loads import row_delinquency
+    df = spark.createDataFrame([("100.00", "5.00"), ("100.00", None), ("0.00", "1.00"), ("3.00", "1.00")], "b string, n string")
+    df = df.select(F.col("b").cast("decimal(20,2)").alias("b"), F.col("n").cast("decimal(20,2)").alias("n"))
+    got = [r["p"] for r in df.select(row_delinquency(F.col("b"), F.col("n")).alias("p")).collect()]
+    assert [None if x is None else str(x) for x in got] == ["5.0000", "0.0000", None, "33.3333"]
