@@ -103,6 +103,9 @@ def with_serial_key(df: DataFrame, name: str) -> DataFrame:
     within its partition plus the row count of all earlier partitions. Only one small row per
     partition (its count) is aggregated; no row passes through a single task.
     """
+    from balanza.session import checkpoint_dir
+
+    checkpoint_dir(df.sparkSession)
     fixed = df.checkpoint(eager=True)
     tagged = fixed.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
     sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
