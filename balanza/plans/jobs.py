@@ -33,7 +33,6 @@ SLICE = {"region": "SIERRA", "etiqueta_trim": "2025-T4", "naturaleza": ACTIVO}
 SEARCH_QUERY = "rio ñandu"
 RETENTION_AS_OF = dt.datetime(2026, 5, 12, 12, 0, 0, tzinfo=dt.timezone.utc)
 RETENTION_DAYS = 7
-EXPORT_YEAR = 2025
 
 
 def _wh(spark: SparkSession, folder: str) -> Warehouse:
