@@ -470,3 +470,25 @@ def deposit_quality_counts(spark: SparkSession, folder: str) -> DataFrame:
 def unmatched_loan_places(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct (province, canton) of CSV loans whose geography code matches no geography row."""
     return unmatched_places(spark, folder)
+
+
+def bank_version_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per bank and month, the version the fact used, its trade name and legal status, and its rows:
+    shows when a bank changed name or entered liquidation and which facts carry each version."""
+    wh = _wh(spark, folder)
+    used = wh.fact.groupBy("cod_entidad", "version", F.date_format("fecha", "yyyy-MM").alias("anio_mes")).agg(
+        F.count(F.lit(1)).alias("filas"), F.sum("saldo_total").cast("decimal(38,2)").alias("saldo"))
+    names = wh.versions.select("cod_entidad", "version", "nombre_comercial", "estado_entidad")
+    return used.join(names, ["cod_entidad", "version"], "left").select(
+        "cod_entidad", "anio_mes", "version", "nombre_comercial", "estado_entidad", "filas", "saldo")
+
+
+def alert_rate_by_channel(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC day and channel: valid events, share alerted as high value and share rejected."""
+    valid = valid_events(events(spark, folder)).filter(F.col("event_time").isNotNull())
+    g = valid.groupBy(utc_day("event_time").alias("dia"), "canal").agg(
+        F.count(F.lit(1)).alias("eventos"),
+        F.count_if(F.col("alerta").isNotNull()).alias("alertas"),
+        F.count_if(F.col("estado") == "RECHAZADA").alias("rechazadas"))
+    return g.select("dia", "canal", "eventos", (F.col("alertas") / F.col("eventos")).alias("tasa_alerta"),
+                    (F.col("rechazadas") / F.col("eventos")).alias("tasa_rechazo"))
