@@ -96,17 +96,21 @@ def star_cube(fact: DataFrame, calendar: DataFrame, versions: DataFrame, geograp
         "naturaleza", "cod_fuente", "saldo_total", "saldo_improductivo", "numero_clientes", *carry)
 
 
-def with_serial_key(df: DataFrame, name: str) -> DataFrame:
+def with_serial_key(df: DataFrame, name: str, fixed_partitions: bool = False) -> DataFrame:
     """Add a dense serial key 1..n.
 
-    The input is checkpointed first so its partitions are fixed; each row then gets its position
-    within its partition plus the row count of all earlier partitions. Only one small row per
-    partition (its count) is aggregated; no row passes through a single task.
+    Each row gets its position within its partition plus the row count of all earlier partitions.
+    Only one small row per partition (its count) is aggregated; no row passes through a single
+    task. The partitions must be the same in both passes: a plain scan of written files already
+    is (``fixed_partitions=True``); anything else is checkpointed first.
     """
     from balanza.session import checkpoint_dir
 
-    checkpoint_dir(df.sparkSession)
-    fixed = df.checkpoint(eager=True)
+    if fixed_partitions:
+        fixed = df
+    else:
+        checkpoint_dir(df.sparkSession)
+        fixed = df.checkpoint(eager=True)
     tagged = fixed.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
     sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select("_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_off"))

@@ -74,3 +74,17 @@ def test_enrichment_snapshot_fails_when_empty(spark, scratch):
     from balanza.operators.dimensions import current_snapshot
     empty = spark.createDataFrame([], "cod_entidad string, grupo_tamanio string, perfil_negocio string, es_vigente boolean")
     assert current_snapshot(empty).isEmpty()
+
+
+def test_serial_key_is_dense_and_unique(spark, tiny, scratch):
+    from balanza.operators.facts import with_serial_key
+    df = spark.range(0, 1000, 1, 7).withColumn("v", F.col("id") % 13)
+    keyed = with_serial_key(df, "sk")
+    keys = sorted(r["sk"] for r in keyed.collect())
+    assert keys == list(range(1, 1001))
+    path = f"{scratch}/serial-{uuid.uuid4().hex[:8]}"
+    df.write.parquet(path)
+    scan = spark.read.parquet(path)
+    once = {r["id"]: r["sk"] for r in with_serial_key(scan, "sk", fixed_partitions=True).collect()}
+    again = {r["id"]: r["sk"] for r in with_serial_key(scan, "sk", fixed_partitions=True).collect()}
+    assert once == again and sorted(once.values()) == list(range(1, 1001))
