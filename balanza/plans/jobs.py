@@ -170,12 +170,6 @@ def loan_region_lookup(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce("_region", F.lit(NO_REGION)).alias("region"))
 
 
-def unmatched_places(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct (province, canton) of CSV loans whose geography code is null or absent from the dimension."""
-    return (_loans_with_region(spark, folder).filter(F.col("_hit").isNull())
-            .select("provincia", "canton").distinct())
-
-
 def point_in_time_bank(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted balance rows with the bank version valid on their date (or flagged without one)."""
     wh = _wh(spark, folder)
@@ -328,10 +322,6 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "tx_lines")
 
 
-def _lookup(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "bank_lookup")
-
-
 def events(spark: SparkSession, folder: str) -> DataFrame:
     """The event table built from all shipped lines (same transform as the stream), written once
     per session and input snapshot and read back."""
@@ -468,8 +458,9 @@ def deposit_quality_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unmatched_loan_places(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct (province, canton) of CSV loans whose geography code matches no geography row."""
-    return unmatched_places(spark, folder)
+    """Distinct (province, canton) of CSV loans whose geography code is null or matches no geography row."""
+    return (_loans_with_region(spark, folder).filter(F.col("_hit").isNull())
+            .select("provincia", "canton").distinct())
 
 
 def bank_version_usage(spark: SparkSession, folder: str) -> DataFrame:
