@@ -21,7 +21,7 @@ from balanza.sources import storage
 from balanza.sources.tables import read_table, table_path
 from balanza.streaming import analytics
 from balanza.streaming.events import invalid_lines, utc_day, valid_events
-from balanza.streaming.ingest import (read_windowed_counts, run_ingest, start_windowed_counts)
+from balanza.streaming.ingest import (read_windowed_result, run_ingest, start_windowed_counts)
 from balanza.streaming.poll import AuditLogPoller, health_summary
 
 # Report parameters: the snapshot month of the monthly reports, the year of the segment view and
@@ -369,7 +369,7 @@ def windowed_throughput(spark: SparkSession, folder: str) -> DataFrame:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return read_windowed_counts(spark, f"{root}/result")
+    return read_windowed_result(spark, f"{root}/result")
 
 
 def windowed_latency_p95(spark: SparkSession, folder: str) -> DataFrame:
