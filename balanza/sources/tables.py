@@ -27,7 +27,12 @@ def read_table(spark: SparkSession, folder: str, name: str, min_partitions: int
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Round-robin ``df`` over ``min_partitions`` (default: the session's parallelism) when it has
     at most half as many partitions; otherwise return it unchanged."""
-    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= want:
+    try:
+        want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        have = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan's own splits.
+        return df
+    if have * 2 <= want:
         return df.repartition(want)
     return df
