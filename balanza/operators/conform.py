@@ -55,15 +55,12 @@ def loan_sources(workbook_loans: DataFrame, csv_loans: DataFrame) -> DataFrame:
             .unionByName(csv_loans.select(F.lit(SOURCE_CSV).alias("cod_fuente"), *cols)))
 
 
-def balance_rows(loans: DataFrame, deposits: DataFrame) -> DataFrame:
-    """Loans and deposits in one conformed shape, every input row kept (a bag).
-
-    ``loans`` is the output of :func:`loan_sources`; ``deposits`` has the staging-table columns.
-    """
+def _raw_rows(loans: DataFrame, deposits: DataFrame) -> DataFrame:
+    """Loans and deposits in one row shape with raw names (``producto_raw``: segment or deposit type)."""
     loan_side = loans.select(
         F.lit(ACTIVO).alias("naturaleza"), "cod_fuente", "fecha_corte", "entidad",
         F.lit(None).cast("string").alias("region_raw"), "provincia", "canton",
-        F.trim(F.col("segmento")).alias("producto"),
+        F.col("segmento").alias("producto_raw"),
         F.lit(None).cast("string").alias("cuenta_contable"),
         F.col("total_saldo").alias("saldo_total"),
         F.col("por_vencer").alias("saldo_por_vencer"),
@@ -76,14 +73,25 @@ def balance_rows(loans: DataFrame, deposits: DataFrame) -> DataFrame:
     deposit_side = deposits.select(
         F.lit(PASIVO).alias("naturaleza"), F.lit(SOURCE_DEPOSITS).alias("cod_fuente"), "fecha_corte",
         "entidad", F.col("region").alias("region_raw"), "provincia", "canton",
-        clean_text("tipo_deposito").alias("producto"),
+        F.col("tipo_deposito").alias("producto_raw"),
         "cuenta_contable",
         F.col("saldo").alias("saldo_total"),
         F.lit(None).cast("decimal(20,2)").alias("saldo_por_vencer"),
         F.lit(None).cast("decimal(20,2)").alias("saldo_no_devenga"),
         F.lit(None).cast("decimal(20,2)").alias("saldo_vencido"),
         "numero_cuentas", "numero_clientes", "id_registro", "archivo_origen")
-    rows = loan_side.unionByName(deposit_side)
+    return loan_side.unionByName(deposit_side)
+
+
+def balance_rows(loans: DataFrame, deposits: DataFrame) -> DataFrame:
+    """Loans and deposits in one conformed shape, every input row kept (a bag).
+
+    ``loans`` is the output of :func:`loan_sources`; ``deposits`` has the staging-table columns.
+    The name rules run per row as native expressions in one projection: one pass over the sources.
+    """
+    product = (F.when(F.col("naturaleza") == ACTIVO, F.trim("producto_raw"))
+               .otherwise(clean_text("producto_raw")))
+    rows = _raw_rows(loans, deposits).withColumn("producto", product)
     rows = rows.select(
         "naturaleza", "cod_fuente", "fecha_corte", "entidad",
         *bank_name_columns(F.col("entidad")),
@@ -102,3 +110,47 @@ def balance_rows(loans: DataFrame, deposits: DataFrame) -> DataFrame:
         nonperforming(F.col("saldo_no_devenga"), F.col("saldo_vencido")).alias("saldo_improductivo"),
         average_per_client(F.col("saldo_total"), F.col("numero_clientes")).alias("saldo_promedio_cliente"),
     )
+
+
+def balance_rows_by_dictionary(loans: DataFrame, deposits: DataFrame) -> DataFrame:
+    """The same conformed rows as :func:`balance_rows`, computed another way: the name, place,
+    product and region rules run once per distinct raw value and join back to the rows (null-safe).
+
+    It needs extra scans of the raw inputs instead of per-row rules, and serves as an independent
+    second implementation for differential checks.
+    """
+    base = balance_rows(loans, deposits).columns
+    raw = _raw_rows(loans, deposits)
+    names = (raw.select("entidad").filter(F.col("entidad").isNotNull()).distinct()
+             .select("entidad", *bank_name_columns(F.col("entidad"))))
+    places = raw.select("provincia", "canton").distinct().select(
+        "provincia", "canton", clean_text("provincia").alias("provincia_limpia"),
+        clean_text("canton").alias("canton_limpio"), place_key(F.col("provincia"), F.col("canton")).alias("cod_geografia"))
+    name = F.when(F.col("naturaleza") == ACTIVO, F.trim("producto_raw")).otherwise(clean_text("producto_raw"))
+    prefix = F.when(F.col("naturaleza") == ACTIVO, F.lit("CRED_")).otherwise(F.lit("DEP_"))
+    products = raw.select("naturaleza", "producto_raw").distinct().select(
+        "naturaleza", "producto_raw", name.alias("producto"), F.concat(prefix, business_key(name)).alias("cod_producto"))
+    regions = raw.select("region_raw").distinct().select("region_raw", clean_text("region_raw").alias("region"))
+    rows = _lookup(raw, names, ["entidad"])
+    rows = _lookup(rows, places, ["provincia", "canton"])
+    rows = _lookup(rows, products, ["naturaleza", "producto_raw"])
+    rows = _lookup(rows, regions, ["region_raw"])
+    rows = rows.drop("provincia", "canton").withColumnRenamed("provincia_limpia", "provincia") \
+        .withColumnRenamed("canton_limpio", "canton")
+    rows = rows.select(
+        "*",
+        rejection_reason(F.col("fecha_corte"), F.col("cod_entidad"), F.col("saldo_total")).alias("motivo_rechazo"),
+        nonperforming(F.col("saldo_no_devenga"), F.col("saldo_vencido")).alias("saldo_improductivo"),
+        average_per_client(F.col("saldo_total"), F.col("numero_clientes")).alias("saldo_promedio_cliente"))
+    return rows.select(*base)
+
+
+def _lookup(df: DataFrame, dictionary: DataFrame, keys: list[str]) -> DataFrame:
+    """Left join on ``keys`` where null matches null, keeping the row's own key columns."""
+    d = dictionary.select(*[F.col(k).alias(f"_k_{k}") for k in keys],
+                          *[c for c in dictionary.columns if c not in keys])
+    cond = None
+    for k in keys:
+        c = df[k].eqNullSafe(d[f"_k_{k}"])
+        cond = c if cond is None else cond & c
+    return df.join(d, cond, "left").drop(*[f"_k_{k}" for k in keys])

@@ -9,7 +9,6 @@ from balanza.operators import checks, olap
 from balanza.operators.conform import PASIVO
 from balanza.plans import loads
 from balanza.plans.warehouse import Warehouse, loaded_events_path, loaded_warehouse
-from balanza.session import run_dir
 from balanza.sources.tables import read_table
 from balanza.streaming import analytics
 
@@ -77,15 +76,13 @@ def warehouse_checks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def implementation_diff(spark: SparkSession, folder: str) -> DataFrame:
-    """Compare two independently built warehouses: the lazily planned one and the one written by
-    the full load and read back. Row counts per table and sums per nature must agree."""
-    lazy = Warehouse.from_folder(spark, folder)
-    root = run_dir(spark, "implementation_diff")
-    loads.star_schema_load(spark, folder, target=root)
-    names = list(lazy.tables())
-    written = {n: spark.read.parquet(f"{root}/{n}") for n in names}
-    counts = checks.compare_counts(checks.table_counts(lazy.tables()), checks.table_counts(written))
-    amounts = checks.compare_amounts(lazy.fact, written["fact_saldos_financieros"])
+    """Compare two independently built warehouses: one conforming names with per-row rules, one
+    conforming each distinct raw value once and joining the result back. Row counts per table and
+    balance sums per nature must agree exactly."""
+    a = Warehouse.from_folder(spark, folder, stage=True)
+    b = Warehouse.from_folder(spark, folder, stage=True, conform_by_dictionary=True)
+    counts = checks.compare_counts(checks.table_counts(a.tables()), checks.table_counts(b.tables()))
+    amounts = checks.compare_amounts(a.fact, b.fact)
     return (counts.select(F.lit("filas").alias("comparacion"), F.col("tabla").alias("clave"),
                           F.col("filas_a").cast("decimal(38,2)").alias("valor_a"),
                           F.col("filas_b").cast("decimal(38,2)").alias("valor_b"), "estado")

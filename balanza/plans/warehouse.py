@@ -23,19 +23,21 @@ from balanza.sources.workbook import deposit_sheet_rows, loan_sheet_rows
 
 class Warehouse:
     def __init__(self, spark: SparkSession, deposits: DataFrame, loan_csv: DataFrame, sheets: DataFrame,
-                 stage: bool = False, stage_root: str | None = None):
+                 stage: bool = False, stage_root: str | None = None, conform_by_dictionary: bool = False):
         self.spark = spark
         self.deposits_raw, self.loan_csv, self.sheets = deposits, loan_csv, sheets
         self.stage = stage
         self._stage_root: str | None = stage_root
+        self.conform_by_dictionary = conform_by_dictionary
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, stage: bool = False,
-                    stage_root: str | None = None) -> "Warehouse":
+                    stage_root: str | None = None, conform_by_dictionary: bool = False) -> "Warehouse":
         """The warehouse of the tables under ``folder``; staged tables go to ``stage_root`` (default:
         a new run folder of the shared checkpoint folder)."""
         return cls(spark, read_table(spark, folder, "deposit_rows"), read_table(spark, folder, "loan_rows"),
-                   read_table(spark, folder, "sheet_rows"), stage=stage, stage_root=stage_root)
+                   read_table(spark, folder, "sheet_rows"), stage=stage, stage_root=stage_root,
+                   conform_by_dictionary=conform_by_dictionary)
 
     def _staged(self, df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
         """Write ``df`` once as a Parquet table in a new run folder of the shared checkpoint folder
@@ -64,7 +66,8 @@ class Warehouse:
 
     @cached_property
     def rows(self) -> DataFrame:
-        rows = conform.balance_rows(self.loans, self.deposits_raw)
+        build = conform.balance_rows_by_dictionary if self.conform_by_dictionary else conform.balance_rows
+        rows = build(self.loans, self.deposits_raw)
         return self._staged(rows, "rows") if self.stage else rows
 
     # dimensions

@@ -134,3 +134,13 @@ def test_workbook_header_detection(spark):
                    r["archivo_origen"]) for r in w.workbook_loans.collect())
     assert rows == [(4, D(2025, 1, 31), "BANCO UNO", "CONSUMO", Decimal("10.00"), 2025, "L.xlsx"),
                     (6, D(2025, 1, 31), "BANCO DOS", "CONSUMO", None, 2025, "L.xlsx")]
+
+
+def test_dictionary_conforming_gives_the_same_rows(spark, odd):
+    from balanza.operators.conform import balance_rows, balance_rows_by_dictionary
+    from tests.compare import assert_same_bag
+    w = Warehouse.from_folder(spark, odd)
+    a = balance_rows(w.loans, w.deposits_raw)
+    b = balance_rows_by_dictionary(w.loans, w.deposits_raw)
+    assert a.columns == b.columns
+    assert_same_bag(a.collect(), b.collect())
