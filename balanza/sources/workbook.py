@@ -47,17 +47,21 @@ def data_rows(sheet_rows: DataFrame) -> DataFrame:
     """Data rows of the given sheets with their normalised header.
 
     Adds ``cabecera`` (header cells trimmed and upper-cased) and keeps rows below the header that
-    have at least one non-null cell.
+    have at least one non-null cell. The per-row tests are native expressions (a pattern over the
+    joined cells, the size of the non-null cells); only the header rows are normalised cell by cell.
     """
-    norm = F.transform("celdas", lambda x: F.upper(F.trim(x)))
+    joined = F.concat_ws("\u0001", "celdas")
+    has_date_header = joined.rlike("(?i)(^|\u0001) *FECHA *(\u0001|$)")
     headers = (sheet_rows
-               .filter(F.array_contains(norm, "FECHA"))
+               .filter(has_date_header)
                .groupBy("archivo", "hoja")
                .agg(F.min("fila").alias("fila_cabecera"),
-                    F.min_by(norm, F.col("fila")).alias("cabecera")))
+                    F.min_by(F.col("celdas"), F.col("fila")).alias("_cab")))
+    headers = headers.select("archivo", "hoja", "fila_cabecera",
+                             F.transform("_cab", lambda x: F.upper(F.trim(x))).alias("cabecera"))
     return (sheet_rows.join(headers, ["archivo", "hoja"])
             .filter(F.col("fila") > F.col("fila_cabecera"))
-            .filter(~F.forall("celdas", lambda x: x.isNull()))
+            .filter(F.size(F.array_compact("celdas")) > 0)
             .drop("fila_cabecera"))
 
 
