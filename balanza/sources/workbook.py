@@ -75,13 +75,21 @@ def _money(name: str) -> Column:
     return cell(name).try_cast("decimal(20,2)")
 
 
-def loan_sheet_rows(sheet_rows: DataFrame) -> DataFrame:
-    """Loan rows of every ``BASE`` sheet of the loan workbooks (folder ``cartera``).
+def for_years(sheet_rows: DataFrame, years) -> DataFrame:
+    """Only the workbooks whose year folder is in ``years`` (all when ``years`` is None)."""
+    if years is None:
+        return sheet_rows
+    return sheet_rows.filter(year_folder(F.col("archivo")).isin(*[int(y) for y in years]))
+
+
+def loan_sheet_rows(sheet_rows: DataFrame, years=None) -> DataFrame:
+    """Loan rows of every ``BASE`` sheet of the loan workbooks (folder ``cartera``), optionally only
+    of the given year folders.
 
     The segment comes from the sheet name; an unmapped sheet passes its own name.
     """
-    sheets = sheet_rows.filter(in_folder(F.col("archivo"), "cartera")
-                               & F.upper(F.col("hoja")).startswith("BASE"))
+    sheets = for_years(sheet_rows, years).filter(in_folder(F.col("archivo"), "cartera")
+                                                 & F.upper(F.col("hoja")).startswith("BASE"))
     key = F.upper(F.trim(F.col("hoja")))
     segment = F.col("hoja")
     for sheet, seg in LOAN_SHEET_SEGMENTS.items():
@@ -103,10 +111,11 @@ def loan_sheet_rows(sheet_rows: DataFrame) -> DataFrame:
     )
 
 
-def deposit_sheet_rows(sheet_rows: DataFrame) -> DataFrame:
-    """Deposit rows of the ``BASE BANCA PRIVADA`` sheet of each deposit workbook (folder ``captaciones``)."""
-    sheets = sheet_rows.filter(in_folder(F.col("archivo"), "captaciones")
-                               & (F.upper(F.trim(F.col("hoja"))) == DEPOSIT_SHEET))
+def deposit_sheet_rows(sheet_rows: DataFrame, years=None) -> DataFrame:
+    """Deposit rows of the ``BASE BANCA PRIVADA`` sheet of each deposit workbook (folder
+    ``captaciones``), optionally only of the given year folders."""
+    sheets = for_years(sheet_rows, years).filter(in_folder(F.col("archivo"), "captaciones")
+                                                 & (F.upper(F.trim(F.col("hoja"))) == DEPOSIT_SHEET))
     return data_rows(sheets).select(
         base_name(F.col("archivo")).alias("archivo_origen"),
         "hoja",

@@ -37,15 +37,21 @@ def event_summary(events: DataFrame) -> DataFrame:
     return g.withColumn("eventos_por_segundo", F.col("n_eventos") / span)
 
 
-def top_terms(events: DataFrame, fields: Sequence[tuple[str, int]] = TOP_TERMS) -> DataFrame:
-    """Top values of several fields by count (ties by value), with share of non-null values."""
+def top_terms(events: DataFrame, fields: Sequence[tuple[str, int]] = TOP_TERMS, by: str | None = None) -> DataFrame:
+    """Top values of several fields (ties by value) with their share of the field's total.
+
+    Ranked by event count, or by the sum of column ``by`` when given (``n`` then holds that sum);
+    null values are ignored.
+    """
+    measure = F.lit(1).cast("double") if by else F.lit(1)
     pairs = F.explode(F.array(*[F.struct(F.lit(f).alias("campo"), F.col(f).cast("string").alias("valor"))
                                 for f, _ in fields]))
-    counts = (valid_events(events).select(pairs.alias("p")).select("p.*")
-              .filter(F.col("valor").isNotNull()).groupBy("campo", "valor").agg(F.count(F.lit(1)).alias("n")))
+    rows = valid_events(events).select(pairs.alias("p"), (F.col(by) if by else measure).alias("_m")).select("p.*", "_m")
+    counts = (rows.filter(F.col("valor").isNotNull()).groupBy("campo", "valor")
+              .agg((F.sum("_m") if by else F.count(F.lit(1))).alias("n")))
     limits = F.create_map(*[x for f, k in fields for x in (F.lit(f), F.lit(k))])
     by_field = Window.partitionBy("campo")
-    ranked = counts.select("*", F.row_number().over(by_field.orderBy(F.col("n").desc(), F.col("valor"))).alias("rango"),
+    ranked = counts.select("*", F.row_number().over(by_field.orderBy(F.col("n").desc_nulls_last(), F.col("valor"))).alias("rango"),
                            (F.col("n") / F.sum("n").over(by_field)).alias("share"))
     return (ranked.filter(F.col("rango") <= limits[F.col("campo")])
             .select("campo", F.col("rango").cast("int"), "valor", "n", "share"))

@@ -144,3 +144,11 @@ def test_dictionary_conforming_gives_the_same_rows(spark, odd):
     b = balance_rows_by_dictionary(w.loans, w.deposits_raw)
     assert a.columns == b.columns
     assert_same_bag(a.collect(), b.collect())
+
+
+def test_workbook_year_filter(spark, tiny):
+    from balanza.sources.workbook import loan_sheet_rows
+    sheets = spark.read.parquet(f"{tiny}/sheet_rows.parquet")
+    every = loan_sheet_rows(sheets)
+    only = loan_sheet_rows(sheets, years=[2025])
+    assert only.count() == every.filter("anio_archivo = 2025").count() > 0
