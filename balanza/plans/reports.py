@@ -91,18 +91,21 @@ def implementation_diff(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def event_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Event ingest report: totals, latency percentiles, top banks and channels, hourly throughput."""
+    """Event ingest report: totals, latency percentiles, top banks and channels by events, top banks
+    by amount, hourly throughput."""
     events = spark.read.parquet(loaded_events_path(spark, folder))
     summary = analytics.event_summary(events)
     hourly = (events.filter(F.col("event_time").isNotNull())
               .groupBy(F.date_trunc("hour", "event_time").alias("hora")).agg(F.count(F.lit(1)).alias("eventos")))
     terms = analytics.top_terms(events, (("cod_entidad", 10), ("canal", 10)))
+    amounts = analytics.top_terms(events, (("cod_entidad", 10),), by="monto")
     return _union([
         _long(summary, "totales", F.lit("eventos"),
               ["n_eventos", "n_invalidos", "monto_total", "rechazadas", "alertas", "sin_catalogo", "eventos_por_segundo"]),
         _long(analytics.latency_percentiles(events), "latencia_ms", F.concat(F.lit("p"), F.col("p").cast("string")),
               ["valor_ms", "n"]),
         _long(terms, "top", F.concat_ws(":", "campo", "valor"), ["n", "share"]),
+        _long(amounts, "top_monto", F.concat_ws(":", "campo", "valor"), ["n", "share"]),
         _long(hourly, "throughput_hora", F.date_format("hora", "yyyy-MM-dd HH:00"), ["eventos"]),
     ])
 
