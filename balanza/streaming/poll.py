@@ -7,6 +7,8 @@ commit stores the new mark, so a crash between the two repeats a poll instead of
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,6 +72,20 @@ class AuditLogPoller:
                 break
         return self.read()
 
+    def follow(self, load_source, interval_seconds: float = 15.0, rounds: int | None = None,
+               max_rows: int | None = None) -> DataFrame:
+        """Poll on a schedule: every ``interval_seconds`` re-read the source through ``load_source()``
+        (so new rows and files are seen) and catch up from the stored mark; stop after ``rounds``
+        rounds, or run until interrupted when ``rounds`` is None. Returns the run set."""
+        done = 0
+        while rounds is None or done < rounds:
+            started = time.monotonic()
+            self.poll_until_caught_up(load_source(), max_rows)
+            done += 1
+            if rounds is None or done < rounds:
+                time.sleep(max(0.0, interval_seconds - (time.monotonic() - started)))
+        return self.read()
+
     def read(self) -> DataFrame:
         current = self.runs.read()
         if current is None:

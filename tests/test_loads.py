@@ -88,3 +88,17 @@ def test_serial_key_is_dense_and_unique(spark, tiny, scratch):
     once = {r["id"]: r["sk"] for r in with_serial_key(scan, "sk", fixed_partitions=True).collect()}
     again = {r["id"]: r["sk"] for r in with_serial_key(scan, "sk", fixed_partitions=True).collect()}
     assert once == again and sorted(once.values()) == list(range(1, 1001))
+
+
+def test_follow_sees_rows_arriving_between_polls(spark, scratch, tiny):
+    runs = read_table(spark, tiny, "audit_runs").orderBy("id_ejecucion")
+    ids = [r["id_ejecucion"] for r in runs.select("id_ejecucion").collect()]
+    cut = ids[len(ids) // 2]
+    src = f"{scratch}/audit-src-{uuid.uuid4().hex[:8]}"
+    runs.filter(F.col("id_ejecucion") <= cut).write.parquet(f"{src}/part=1")
+    poller = AuditLogPoller(spark, f"{scratch}/follow-{uuid.uuid4().hex[:8]}")
+    first = poller.follow(lambda: spark.read.parquet(src).drop("part"), interval_seconds=0, rounds=1)
+    assert first.count() == len([i for i in ids if i <= cut]) and poller.mark() == cut
+    runs.filter(F.col("id_ejecucion") > cut).write.parquet(f"{src}/part=2")
+    final = poller.follow(lambda: spark.read.parquet(src).drop("part"), interval_seconds=0, rounds=2)
+    assert final.count() == len(ids) and poller.mark() == max(ids)
