@@ -1,7 +1,8 @@
 """Keyed document sets on Parquet: replace-by-id upserts without an in-place MERGE.
 
-Each commit writes a complete new version folder and only then moves the ``_CURRENT`` pointer, so a
-reader never sees a half-written set and a failed job leaves the previous version intact. The
+Each commit writes a complete new version folder; the current version is the newest folder whose
+write completed (Spark's ``_SUCCESS`` marker), so a reader never sees a half-written set and a
+failed job leaves the previous version current. The
 merge is a left anti-join of the current set against the batch keys plus the batch itself: one
 shuffle on the key, no driver-side work.
 """
@@ -30,13 +31,9 @@ class KeyedSet:
     def __init__(self, spark: SparkSession, root: str, key: Sequence[str]):
         self.spark, self.root, self.key = spark, root.rstrip("/"), list(key)
 
-    @property
-    def _pointer(self) -> str:
-        return f"{self.root}/_CURRENT"
-
     def current_version(self) -> int:
-        text = storage.read_text(self.spark, self._pointer)
-        return int(text.strip()) if text else 0
+        name = storage.latest_complete_version(self.spark, self.root)
+        return int(name[1:]) if name else 0
 
     def read(self) -> DataFrame | None:
         v = self.current_version()
@@ -48,7 +45,6 @@ class KeyedSet:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self.root}/v{v:06d}")
-        storage.write_text(self.spark, self._pointer, str(v))
         return v
 
     def upsert(self, batch: DataFrame, order: Sequence[str] | None = None) -> DataFrame:

@@ -18,7 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file, replacing it; used for pointers and cursors."""
+    """Write a small text file, replacing it; used for marks and cursors.
+
+    The new text is written in full to ``<path>.tmp`` first, then moved over the old file; a crash
+    between removing the old file and the move leaves the complete ``.tmp``, which
+    :func:`read_text` falls back to.
+    """
     fs, p = _fs(spark, path)
     tmp = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path + ".tmp")
     out = fs.create(tmp, True)
@@ -32,7 +37,10 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 def read_text(spark: SparkSession, path: str) -> str | None:
     fs, p = _fs(spark, path)
     if not fs.exists(p):
-        return None
+        tmp = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path + ".tmp")
+        if not fs.exists(tmp):
+            return None
+        p = tmp
     stream = fs.open(p)
     try:
         reader = spark.sparkContext._jvm.java.io.BufferedReader(
@@ -54,6 +62,16 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def latest_complete_version(spark: SparkSession, root: str, prefix: str = "v") -> str | None:
+    """Name of the highest ``<prefix><digits>`` folder under ``root`` whose write completed (it holds
+    Spark's ``_SUCCESS`` marker); None when there is none. Half-written folders are ignored."""
+    names = [n for n in list_children(spark, root) if n.startswith(prefix) and n[len(prefix):].isdigit()]
+    for name in sorted(names, key=lambda n: int(n[len(prefix):]), reverse=True):
+        if exists(spark, f"{root}/{name}/_SUCCESS"):
+            return name
+    return None
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder that the calling job created in the same run."""
     fs, p = _fs(spark, path)

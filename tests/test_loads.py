@@ -102,3 +102,23 @@ def test_follow_sees_rows_arriving_between_polls(spark, scratch, tiny):
     runs.filter(F.col("id_ejecucion") > cut).write.parquet(f"{src}/part=2")
     final = poller.follow(lambda: spark.read.parquet(src).drop("part"), interval_seconds=0, rounds=2)
     assert final.count() == len(ids) and poller.mark() == max(ids)
+
+
+def test_half_written_version_and_lost_mark_are_survived(spark, scratch):
+    import os
+    from balanza.sources import storage
+    root = f"{scratch}/crash-{uuid.uuid4().hex[:8]}"
+    ks = KeyedSet(spark, root, ["k"])
+    ks.upsert(spark.createDataFrame([(1, "a")], "k int, v string"))
+    os.makedirs(f"{root}/v000002")  # a version folder whose write never completed
+    spark.createDataFrame([(9, "x")], "k int, v string").write.parquet(f"{root}/v000002/part")
+    assert ks.current_version() == 1
+    assert sorted(map(tuple, ks.read().collect())) == [(1, "a")]
+    ks.upsert(spark.createDataFrame([(2, "b")], "k int, v string"))
+    assert sorted(map(tuple, ks.read().collect())) == [(1, "a"), (2, "b")]
+    mark = f"{root}/_MARK"
+    storage.write_text(spark, mark, "41")
+    with open(mark + ".tmp", "w") as fh:  # the new mark was written, the old one removed, the move lost
+        fh.write("42")
+    os.remove(mark)
+    assert storage.read_text(spark, mark) == "42"
