@@ -42,3 +42,24 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     from balanza.llm.packing import pack
 
     return pack(table(spark, folder, "documents"), tokenizer("word_bpe_49k.json"), capacity=4096).drop("ids")
+
+
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 50-word passages that earlier documents hold."""
+    from balanza.llm.passages import remove_repeated_passages
+
+    return remove_repeated_passages(table(spark, folder, "documents"), window=50).drop("kept_text")
+
+
+def documents_without_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings that earlier documents hold."""
+    from balanza.llm.suffixes import remove_repeated_strings
+
+    return remove_repeated_strings(table(spark, folder, "documents"), window=50).drop("kept")
+
+
+def documents_with_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that stand in 10-word passages of the benchmark, and the items they are from."""
+    from balanza.llm.contamination import find_contamination
+
+    return find_contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"), window=10).drop("items")
