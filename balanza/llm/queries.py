@@ -63,3 +63,10 @@ def documents_with_benchmark_passages(spark: SparkSession, folder: str) -> DataF
     from balanza.llm.contamination import find_contamination
 
     return find_contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"), window=10).drop("items")
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the lines that earlier documents hold, give or take a character."""
+    from balanza.llm.lines import remove_repeated_lines
+
+    return remove_repeated_lines(table(spark, folder, "documents"))
