@@ -60,6 +60,64 @@ def by_document(docs: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(docs[first]), packed], ["doc", "keys"])
 
 
+def shared_owners(docs: DataFrame, keys_of) -> DataFrame:
+    """Pairs (a, b) of documents that tie each document to the smallest one it shares a key with.
+
+    Documents that share any key end up connected, without a pair for every two of them.
+    """
+    parts = shuffle_partitions(docs.sparkSession)
+
+    def ties(keys, owners):
+        keys, owners, begins = _pairs(keys, owners)
+        least = owners[begins][np.cumsum(begins) - 1]
+        far = owners > least
+        pairs = np.unique(np.stack([owners[far], least[far]], 1), axis=0)
+        return keys[begins], owners[begins], pairs
+
+    def rows(part, keys, owners):
+        return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(
+            (part, keys, owners), (pa.int32(), pa.binary(), pa.binary()), strict=True)], ["part", "keys", "docs"])
+
+    def sends(batches):
+        held, size = [], 0
+
+        def flush():
+            keys, owners, pairs = ties(*map(np.concatenate, zip(*held, strict=True)))
+            part = ((keys >> np.uint64(40)) * np.uint64(parts) >> np.uint64(24)).astype(np.int64)
+            cuts = np.searchsorted(part, np.arange(parts + 1))
+            full = np.flatnonzero(np.diff(cuts))
+            yield rows(full, [keys[cuts[p]:cuts[p + 1]].tobytes() for p in full], [owners[cuts[p]:cuts[p + 1]].tobytes() for p in full])
+            if len(pairs):  # settled here; they only pass through
+                yield rows([int(pairs[0, 0]) % parts], [b""], [pairs.tobytes()])
+
+        for batch in batches:
+            for keys, owners in keys_of(batch):
+                held.append((keys, owners))
+                size += len(keys)
+                if size >= BLOCK:
+                    yield from flush()
+                    held, size = [], 0
+        if size:
+            yield from flush()
+
+    def settles(batches):
+        keys, owners, settled = [], [], [np.zeros((0, 2), np.int64)]
+        for batch in batches:
+            for k, d in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
+                if k:
+                    keys.append(np.frombuffer(k, np.uint64))
+                    owners.append(np.frombuffer(d, np.int64))
+                else:
+                    settled.append(np.frombuffer(d, np.int64).reshape(-1, 2))
+        if keys:
+            settled.append(ties(np.concatenate(keys), np.concatenate(owners))[2])
+        pairs = np.unique(np.concatenate(settled), axis=0)
+        yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+
+    return (docs.mapInArrow(sends, "part int, keys binary, docs binary").repartitionById(parts, F.col("part"))
+            .mapInArrow(settles, "a long, b long").distinct())
+
+
 def _joined(column: pa.Array, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind)
 

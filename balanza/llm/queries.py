@@ -70,3 +70,10 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
     from balanza.llm.lines import remove_repeated_lines
 
     return remove_repeated_lines(table(spark, folder, "documents"))
+
+
+def documents_with_similar_shingles(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's component of documents that share nine tenths of their 3-word shingles."""
+    from balanza.llm.similar import similar_documents
+
+    return similar_documents(table(spark, folder, "documents"), n=3, percent=90)
