@@ -77,3 +77,10 @@ def documents_with_similar_shingles(spark: SparkSession, folder: str) -> DataFra
     from balanza.llm.similar import similar_documents
 
     return similar_documents(table(spark, folder, "documents"), n=3, percent=90)
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest neighbours of every fiftieth embedding."""
+    from balanza.llm.neighbours import nearest
+
+    return nearest(table(spark, folder, "embeddings"), k=5, every=50)
