@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from balanza.llm.common import byte_slices
 from balanza.llm.exchange import found_keys, shared_keys
@@ -64,17 +65,19 @@ class Lines:
         return np.r_[mixed(self.keys[line] + place), mixed(without + place[inside])], np.r_[line, line[inside]]
 
 
-def remove_repeated_lines(docs: DataFrame, least: int = 20, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, least: int = 20, id_col: str = "doc_id", text_col: str = "text",
+                          carry: tuple[str, ...] = ()) -> DataFrame:
     """Remove every line that stands in a document with a smaller id, or earlier in its own.
 
     Lines of at least ``least`` characters also go if a line of a document with a smaller id is one
     edit away: a character put in, left out or changed. Returns id, ``n_lines``, ``n_removed`` and
-    ``kept_text``, the remaining lines. Blank lines stay and never count as repeats. Null texts have
+    ``kept_text``, the remaining lines; ``carry`` names other columns to return in a struct ``carried``. Blank lines stay and never count as repeats. Null texts have
     no lines and stay null; an empty text has one blank line. Rows that repeat an id are one
     document's. A row with a null id is kept whole and no other row loses lines to it.
     """
-    text = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
-    named = text.where("doc IS NOT NULL")
+    others = [F.struct(*carry).alias("carried")] if carry else []
+    text = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"), *others)
+    named = text.where("doc IS NOT NULL").select("doc", "text")
 
     def parts(batch, *columns):
         ids = np.asarray(batch.column(0))
@@ -117,7 +120,7 @@ def remove_repeated_lines(docs: DataFrame, least: int = 20, id_col: str = "doc_i
 
     def kept(batches):
         for batch in batches:
-            copied, edits = found_keys(batch.column(2)), found_keys(batch.column(3))
+            copied, edits = found_keys(batch.column("copies")), found_keys(batch.column("edited"))
             found, out = batch.column(1).to_pylist(), []
             for a, b, data, offsets in byte_slices(batch.column(1), 1 << 20):
                 x = Lines(data, offsets)
@@ -139,8 +142,12 @@ def remove_repeated_lines(docs: DataFrame, least: int = 20, id_col: str = "doc_i
                         t = "\n".join(y for y, g in zip(t.split("\n"), gone.tolist(), strict=True) if not g)
                     out.append((0 if t is None else len(gone), int(gone.sum()), t))
             columns = list(zip(*out, strict=True)) if out else [[]] * 3
+            rest = [batch.column("carried")] if carry else []
             yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, k) for c, k in zip(
-                columns, (pa.int64(), pa.int64(), pa.string()), strict=True))], ["doc", "n_lines", "n_removed", "kept_text"])
+                columns, (pa.int64(), pa.int64(), pa.string()), strict=True)), *rest], schema.names)
 
-    return (text.join(copies, "doc", "left").join(edited, "doc", "left")
-            .mapInArrow(kept, "doc long, n_lines long, n_removed long, kept_text string").withColumnRenamed("doc", id_col))
+    schema = StructType.fromDDL("doc long, n_lines long, n_removed long, kept_text string")
+    if carry:
+        schema = schema.add(text.schema["carried"])
+    return (text.join(copies, "doc", "left").join(edited, "doc", "left").mapInArrow(kept, schema)
+            .withColumnRenamed("doc", id_col))
