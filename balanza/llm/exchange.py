@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from balanza.llm.common import shuffle_partitions
+from balanza.llm.hashing import mixed
 
 #: Keys that a task holds before it sends them.
 BLOCK = 1_500_000
@@ -50,14 +51,41 @@ def _outgoing(keys: np.ndarray, docs: np.ndarray, parts: int, earlier: bool) ->
         columns, (pa.int32(), pa.binary(), pa.binary(), pa.binary()), strict=True)], ["part", "keys", "docs", "seen"])
 
 
-def by_document(docs: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
-    """One row per document with its keys as bytes."""
-    order = np.argsort(docs, kind="stable")
-    docs, keys = docs[order], np.ascontiguousarray(keys[order])
-    first = np.flatnonzero(np.r_[True, docs[1:] != docs[:-1]][:len(docs)])
-    offsets = (np.r_[first, len(docs)] * keys.itemsize).astype(np.int32)
-    packed = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(offsets), pa.py_buffer(keys)])
-    return pa.RecordBatch.from_arrays([pa.array(docs[first]), packed], ["doc", "keys"])
+def by_document(docs: np.ndarray, keys: np.ndarray, parts: int) -> pa.RecordBatch:
+    """Keys on their way back, packed by the part of the documents that they belong to."""
+    part = (mixed(docs.view(np.uint64)) % np.uint64(parts)).astype(np.int64)
+    order = np.lexsort((docs, part))
+    docs, keys, cuts = docs[order], keys[order], np.searchsorted(part[order], np.arange(parts + 1))
+    full = np.flatnonzero(np.diff(cuts))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(full.astype(np.int32)), *(pa.array([x[cuts[p]:cuts[p + 1]].tobytes() for p in full], pa.binary()) for x in (docs, keys))],
+        ["part", "docs", "keys"])
+
+
+#: Schema of what ``by_document`` makes.
+RETURNED = "part int, docs binary, keys binary"
+
+
+def gathered(returned: DataFrame, parts: int) -> DataFrame:
+    """One row per document with all its keys: (doc, found)."""
+
+    def gathers(batches):
+        held = [(_joined(b.column(1), np.int64), b"".join(b.column(2).to_pylist())) for b in batches]
+        docs = np.concatenate([np.zeros(0, np.int64), *(d for d, _ in held)])
+        if not len(docs):
+            return
+        data = b"".join(k for _, k in held)
+        keys = np.frombuffer(data, f"V{len(data) // len(docs)}")
+        order = np.argsort(docs, kind="stable")
+        docs, keys = docs[order], np.ascontiguousarray(keys[order])
+        first = np.flatnonzero(np.r_[True, docs[1:] != docs[:-1]])
+        cuts = np.r_[first, len(docs)]
+        for a in range(0, len(first), 5000):
+            some = cuts[a:a + 5001]
+            yield pa.RecordBatch.from_arrays([pa.array(docs[some[:-1]]), pa.array(
+                [keys[x:y].tobytes() for x, y in zip(some, some[1:], strict=False)], pa.binary())], ["doc", "found"])
+
+    return returned.repartitionById(parts, F.col("part")).mapInArrow(gathers, "doc long, found binary")
 
 
 def shared_owners(docs: DataFrame, keys_of) -> DataFrame:
@@ -123,7 +151,7 @@ def _joined(column: pa.Array, kind: type) -> np.ndarray:
 
 
 def shared_keys(docs: DataFrame, keys_of, earlier: bool) -> DataFrame:
-    """The keys of each document that other documents hold too: (doc, found), found a list of bytes.
+    """The keys of each document that other documents hold too: (doc, found), found as bytes.
 
     ``keys_of(batch)`` yields (keys, documents) arrays of an Arrow batch of ``docs``. With
     ``earlier`` only documents with a smaller id count as others.
@@ -162,14 +190,18 @@ def shared_keys(docs: DataFrame, keys_of, earlier: bool) -> DataFrame:
                 found = np.repeat((np.maximum.reduceat(d, first) > d[first]) | (np.maximum.reduceat(s, first) > 0), size) & (s == _OPEN)
             keys, owners = np.r_[keys[done], k[found]], np.r_[owners[done], d[found]]
         if len(keys):
-            yield by_document(owners, keys)
+            yield by_document(owners, keys, parts)
+
+    return gathered(docs.mapInArrow(sends, _SENT).repartitionById(parts, F.col("part")).mapInArrow(settles, RETURNED), parts)
+
 
-    return (docs.mapInArrow(sends, _SENT).repartitionById(parts, F.col("part"))
-            .mapInArrow(settles, "doc long, keys binary").groupBy("doc").agg(F.collect_list("keys").alias("found")))
+def found_keys(column: pa.Array, kind: type = np.uint64) -> tuple[np.ndarray, np.ndarray]:
+    """All keys in a column of ``found`` bytes, and the row of each."""
+    found = [x or b"" for x in column.to_pylist()]
+    sizes = np.array([len(x) for x in found], np.int64) // np.dtype(kind).itemsize
+    return np.frombuffer(b"".join(found), kind), np.repeat(np.arange(len(column)), sizes)
 
 
-def found_keys(column: pa.ListArray, kind: type = np.uint64) -> tuple[np.ndarray, np.ndarray]:
-    """All keys in a column of ``found`` lists, and the row of each."""
-    lists = column.fill_null([]) if column.null_count else column
-    sizes = np.array([sum(map(len, x)) for x in lists.to_pylist()], np.int64) // np.dtype(kind).itemsize
-    return _joined(lists.flatten(), kind), np.repeat(np.arange(len(column)), sizes)
+def with_unnamed(joined: DataFrame, text: DataFrame) -> DataFrame:
+    """Add the rows without an id, which no join keeps, to joined documents."""
+    return joined.unionByName(text.where("doc IS NULL"), allowMissingColumns=True)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from balanza.llm.common import byte_slices
-from balanza.llm.exchange import found_keys, shared_keys
+from balanza.llm.exchange import found_keys, shared_keys, with_unnamed
 from balanza.llm.hashing import _BASES, Rolling, member, mixed
 
 
@@ -77,7 +77,8 @@ def remove_repeated_lines(docs: DataFrame, least: int = 20, id_col: str = "doc_i
     """
     others = [F.struct(*carry).alias("carried")] if carry else []
     text = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"), *others)
-    named = text.where("doc IS NOT NULL").select("doc", "text")
+    whole_rows = text.where("doc IS NOT NULL")
+    named = whole_rows.select("doc", "text")
 
     def parts(batch, *columns):
         ids = np.asarray(batch.column(0))
@@ -149,5 +150,5 @@ def remove_repeated_lines(docs: DataFrame, least: int = 20, id_col: str = "doc_i
     schema = StructType.fromDDL("doc long, n_lines long, n_removed long, kept_text string")
     if carry:
         schema = schema.add(text.schema["carried"])
-    return (text.join(copies, "doc", "left").join(edited, "doc", "left").mapInArrow(kept, schema)
-            .withColumnRenamed("doc", id_col))
+    joined = whole_rows.join(copies, "doc", "left").join(edited, "doc", "left")
+    return with_unnamed(joined, text).mapInArrow(kept, schema).withColumnRenamed("doc", id_col)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from balanza.llm.common import byte_slices
-from balanza.llm.exchange import found_keys, shared_keys
+from balanza.llm.exchange import found_keys, shared_keys, with_unnamed
 from balanza.llm.hashing import chosen_places, covered, member, word_rolling, words
 
 
@@ -99,6 +99,6 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, id_col: str = "d
                  pa.array(columns[3], pa.binary()).cast(pa.string())],
                 ["doc", "n_words", "n_removed", "kept_sha256", "kept_text"])
 
-    return (text.join(found.hint("shuffle_hash"), "doc", "left")
+    return (with_unnamed(named.join(found.hint("shuffle_hash"), "doc", "left"), text)
             .mapInArrow(digests, "doc long, n_words long, n_removed long, kept_sha256 string, kept_text string")
             .withColumnRenamed("doc", id_col))

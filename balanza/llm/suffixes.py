@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from balanza.llm.common import byte_slices, shuffle_partitions, stored
-from balanza.llm.exchange import by_document, found_keys, shared_keys
+from balanza.llm.exchange import RETURNED, by_document, found_keys, gathered, shared_keys, with_unnamed
 from balanza.llm.hashing import byte_rolling, chosen_places, covered, member, mixed
 
 
@@ -69,6 +69,7 @@ def remove_repeated_strings(docs: DataFrame, window: int = 50, id_col: str = "do
     other row loses bytes to it.
     """
     head = window // 2 - 1
+    parts_of_keys = shuffle_partitions(docs.sparkSession)
     text = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
     named = text.where("doc IS NOT NULL")
 
@@ -143,7 +144,7 @@ def remove_repeated_strings(docs: DataFrame, window: int = 50, id_col: str = "do
             masks[own[ids[own] > least]] |= np.uint64(1 << shift)
         hit = masks > 0
         if hit.any():
-            yield by_document(ids[hit], np.stack([keys[hit].view(np.uint64), masks[hit]], 1).view("V16").ravel())
+            yield by_document(ids[hit], np.stack([keys[hit].view(np.uint64), masks[hit]], 1).view("V16").ravel(), parts_of_keys)
 
     tied = shared_keys(named, heads_of, earlier=False).hint("shuffle_hash")
     candidates = named.join(tied, "doc")
@@ -151,8 +152,8 @@ def remove_repeated_strings(docs: DataFrame, window: int = 50, id_col: str = "do
     still = shared_keys(candidates.join(settled, "doc", "left"), open_heads_of, earlier=False).hint("shuffle_hash")
     edge_rows = stored(named.join(still, "doc").join(settled, "doc", "left").mapInArrow(
         edges, "doc long, key long, low int, high int, head binary, around binary"), "suffixes")
-    partly = (edge_rows.repartitionByRange(shuffle_partitions(docs.sparkSession), "head").mapInArrow(compared, "doc long, keys binary")
-              .groupBy("doc").agg(F.collect_list("keys").alias("partly")).hint("shuffle_hash"))
+    partly = (gathered(edge_rows.repartitionByRange(parts_of_keys, "head").mapInArrow(compared, RETURNED), parts_of_keys)
+              .withColumnRenamed("found", "partly").hint("shuffle_hash"))
 
     def digests(batches):
         for batch in batches:
@@ -189,6 +190,6 @@ def remove_repeated_strings(docs: DataFrame, window: int = 50, id_col: str = "do
                     columns, (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary()), strict=True))],
                 ["doc", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
-    return (text.join(settled, "doc", "left").join(partly, "doc", "left")
+    return (with_unnamed(named.join(settled, "doc", "left").join(partly, "doc", "left"), text)
             .mapInArrow(digests, "doc long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
             .withColumnRenamed("doc", id_col))
