@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from balanza.llm.common import byte_slices, shuffle_partitions, stored
+from balanza.llm.common import byte_slices, shuffle_partitions
 from balanza.llm.exchange import RETURNED, by_document, found_keys, gathered, shared_keys, with_unnamed
 from balanza.llm.hashing import byte_rolling, chosen_places, covered, member, mixed
 
@@ -150,8 +150,8 @@ def remove_repeated_strings(docs: DataFrame, window: int = 50, id_col: str = "do
     candidates = named.join(tied, "doc")
     settled = shared_keys(candidates, surroundings_of, earlier=True).withColumnRenamed("found", "settled").hint("shuffle_hash")
     still = shared_keys(candidates.join(settled, "doc", "left"), open_heads_of, earlier=False).hint("shuffle_hash")
-    edge_rows = stored(named.join(still, "doc").join(settled, "doc", "left").mapInArrow(
-        edges, "doc long, key long, low int, high int, head binary, around binary"), "suffixes")
+    edge_rows = named.join(still, "doc").join(settled, "doc", "left").mapInArrow(
+        edges, "doc long, key long, low int, high int, head binary, around binary")
     partly = (gathered(edge_rows.repartitionByRange(parts_of_keys, "head").mapInArrow(compared, RETURNED), parts_of_keys)
               .withColumnRenamed("found", "partly").hint("shuffle_hash"))
 
