@@ -32,6 +32,16 @@ def held_out(id_col: str) -> Column:
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % 4 == 2
 
 
+def ids_and_texts(docs: DataFrame, id_col: str, text_col: str, *more: Column) -> DataFrame:
+    """The columns ``doc`` (the id as long) and ``text``.
+
+    A text column of that name is taken as it is: a needless alias would keep Spark from sharing one
+    exchange of the texts between the steps of a plan.
+    """
+    text = F.col(text_col) if text_col == "text" else F.col(text_col).alias("text")
+    return docs.select(F.col(id_col).cast("long").alias("doc"), text, *more)
+
+
 def texts(column: pa.Array) -> list[str]:
     """Whole texts of an Arrow string column; null becomes empty."""
     return [t or "" for t in column.to_pylist()]

@@ -39,6 +39,8 @@ def _outgoing(keys: np.ndarray, docs: np.ndarray, parts: int, earlier: bool) ->
     seen = np.where(many & (not earlier), _SHARED, _OPEN).astype(np.uint8)
     sent, owner = keys[first], docs[first]
     part = ((sent >> np.uint64(40)) * np.uint64(parts) >> np.uint64(24)).astype(np.int64)
+    order = np.lexsort((owner, part))  # equal owners side by side take little space
+    part, sent, owner, seen = part[order], sent[order], owner[order], seen[order]
     cuts = np.searchsorted(part, np.arange(parts + 1))
     rows = [(p, sent[a:b].tobytes(), owner[a:b].tobytes(), seen[a:b].tobytes())
             for p, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a]
@@ -85,7 +87,8 @@ def gathered(returned: DataFrame, parts: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(docs[some[:-1]]), pa.array(
                 [keys[x:y].tobytes() for x, y in zip(some, some[1:], strict=False)], pa.binary())], ["doc", "found"])
 
-    return returned.repartitionById(parts, F.col("part")).mapInArrow(gathers, "doc long, found binary")
+    # The filter is one that inner joins add; with it, inner and outer joins can share an exchange.
+    return returned.repartitionById(parts, F.col("part")).mapInArrow(gathers, "doc long, found binary").where("doc IS NOT NULL")
 
 
 def shared_owners(docs: DataFrame, keys_of) -> DataFrame:

@@ -92,12 +92,19 @@ def covered(starts: np.ndarray, before: int, after: int, size: int) -> np.ndarra
     return change[:-1].cumsum() > 0
 
 
-def member(keys: np.ndarray, rows: np.ndarray, known: np.ndarray, known_rows: np.ndarray) -> np.ndarray:
-    """Which (key, row) pairs are among the known ones."""
+def lookup(keys: np.ndarray, rows: np.ndarray, known: np.ndarray, known_rows: np.ndarray) -> np.ndarray:
+    """For each (key, row) pair the index of the equal known pair, or -1."""
     if not len(known) or not len(keys):
-        return np.zeros(len(keys), bool)
+        return np.full(len(keys), -1)
     salt = np.uint64(0x632BE59BD9B4E019)
-    have = np.sort(known ^ known_rows.astype(np.uint64) * salt)
+    have = known ^ known_rows.astype(np.uint64) * salt
+    order = np.argsort(have)
+    have = have[order]
     want = keys ^ rows.astype(np.uint64) * salt
-    at = np.searchsorted(have, want)
-    return have[np.minimum(at, len(have) - 1)] == want
+    at = np.minimum(np.searchsorted(have, want), len(have) - 1)
+    return np.where(have[at] == want, order[at], -1)
+
+
+def member(keys: np.ndarray, rows: np.ndarray, known: np.ndarray, known_rows: np.ndarray) -> np.ndarray:
+    """Which (key, row) pairs are among the known ones."""
+    return lookup(keys, rows, known, known_rows) >= 0

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from balanza.llm.common import byte_slices
+from balanza.llm.common import byte_slices, ids_and_texts
 from balanza.llm.exchange import found_keys, shared_keys, with_unnamed
 from balanza.llm.hashing import _BASES, Rolling, member, mixed
 
@@ -76,7 +76,7 @@ def remove_repeated_lines(docs: DataFrame, least: int = 20, id_col: str = "doc_i
     document's. A row with a null id is kept whole and no other row loses lines to it.
     """
     others = [F.struct(*carry).alias("carried")] if carry else []
-    text = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"), *others)
+    text = ids_and_texts(docs, id_col, text_col, *others)
     whole_rows = text.where("doc IS NOT NULL")
     named = whole_rows.select("doc", "text")
 

@@ -7,9 +7,8 @@ import hashlib
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from balanza.llm.common import byte_slices
+from balanza.llm.common import byte_slices, ids_and_texts
 from balanza.llm.exchange import found_keys, shared_keys, with_unnamed
 from balanza.llm.hashing import chosen_places, covered, member, word_rolling, words
 
@@ -34,7 +33,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, id_col: str = "d
     """
     levels = _levels(window)
     span = window - levels[-2] + 1  # a window holds so many starts of the longest shorter ones
-    text = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
+    text = ids_and_texts(docs, id_col, text_col)
     named = text.where("doc IS NOT NULL")
 
     def keys_at(level: int):

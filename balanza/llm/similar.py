@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from balanza.llm.common import byte_slices, stored
+from balanza.llm.common import byte_slices, ids_and_texts, stored
 from balanza.llm.components import connected
 from balanza.llm.exchange import shared_owners
 from balanza.llm.hashing import mixed, word_rolling, words
@@ -111,7 +111,7 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, id_col: st
     near the beginning are neighbours in both; documents that share such a pair form the groups in
     which prefix trees are compared. Groups are cut into blocks, each two of which meet in a task.
     """
-    text = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
+    text = ids_and_texts(docs, id_col, text_col)
 
     def summaries(batches):
         for batch in batches:

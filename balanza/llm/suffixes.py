@@ -7,11 +7,10 @@ import hashlib
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from balanza.llm.common import byte_slices, shuffle_partitions
+from balanza.llm.common import byte_slices, ids_and_texts, shuffle_partitions
 from balanza.llm.exchange import RETURNED, by_document, found_keys, gathered, shared_keys, with_unnamed
-from balanza.llm.hashing import byte_rolling, chosen_places, covered, member, mixed
+from balanza.llm.hashing import byte_rolling, chosen_places, lookup, member, mixed
 
 
 def multikey_order(words: np.ndarray) -> np.ndarray:
@@ -70,7 +69,7 @@ def remove_repeated_strings(docs: DataFrame, window: int = 50, id_col: str = "do
     """
     head = window // 2 - 1
     parts_of_keys = shuffle_partitions(docs.sparkSession)
-    text = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
+    text = ids_and_texts(docs, id_col, text_col)
     named = text.where("doc IS NOT NULL")
 
     def parts(batch, *columns):
@@ -169,12 +168,14 @@ def remove_repeated_strings(docs: DataFrame, window: int = 50, id_col: str = "do
                     change = np.zeros(len(data) + 1, np.int64)
                     np.add.at(change, (s.at - s.high)[all_of], 1)
                     np.add.at(change, (s.at - s.low)[all_of] + window, -1)
+                    at = lookup(s.around, s.row, pairs["key"][part], pair_rows[part] - a)
+                    some = np.flatnonzero(at >= 0)
+                    masks = pairs["mask"][part][at[some]]
+                    for shift in range(s.span if len(some) else 0):
+                        shifted = s.at[some[masks >> np.uint64(shift) & np.uint64(1) > 0]] - shift
+                        np.add.at(change, shifted, 1)
+                        np.add.at(change, shifted + window, -1)
                     drop = change[:-1].cumsum() > 0
-                    for shift in range(s.span):
-                        has = part & (pairs["mask"] >> np.uint64(shift) & np.uint64(1) > 0)
-                        if has.any():
-                            some = member(s.around, s.row, pairs["key"][has], pair_rows[has] - a)
-                            drop |= covered(s.at[some] - shift, 0, window, len(data))
                 begins = drop & ~np.r_[False, drop[:-1]][:len(drop)]
                 inner = offsets[:-1][offsets[:-1] < len(data)]
                 begins[inner] = drop[inner]
