@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 LOCAL_ZONE = "America/Guayaquil"
 
-_ISO_WITH_OFFSET = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})$"
-_ISO_NO_OFFSET = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?$"
+_ISO_WITH_OFFSET = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}([.,]\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)$"
+_ISO_NO_OFFSET = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}([.,]\d+)?)?$"
 _LOCAL_ISO = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 _LOCAL_DMY = r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2}$"
 
@@ -28,12 +28,18 @@ def parse_sheet_date(c: Column | str) -> Column:
     return F.coalesce(F.try_to_date(t, "yyyy-MM-dd"), F.try_to_date(t, "dd/MM/yyyy"))
 
 
+def _full_iso(t: Column) -> Column:
+    """An ISO-8601 date-time with the parts that a cast wants: seconds, a dot and offset minutes."""
+    t = F.regexp_replace(t, r"^(.{10}[T ]\d{2}:\d{2})(?!:)", "$1:00")
+    return F.regexp_replace(F.replace(t, F.lit(","), F.lit(".")), r"(:\d{2}(?:\.\d+)?[+-]\d{2})$", "$1:00")
+
+
 def iso_instant(c: Column | str) -> Column:
     """An ISO-8601 date-time (``T`` or space separator) as an instant; a text without an offset is
     read as UTC. Other layouts give null."""
     t = _col(c)
-    return (F.when(t.rlike(_ISO_WITH_OFFSET), t.try_cast("timestamp"))
-            .when(t.rlike(_ISO_NO_OFFSET), F.concat(t, F.lit("Z")).try_cast("timestamp")))
+    return (F.when(t.rlike(_ISO_WITH_OFFSET), _full_iso(t).try_cast("timestamp"))
+            .when(t.rlike(_ISO_NO_OFFSET), F.concat(_full_iso(t), F.lit("Z")).try_cast("timestamp")))
 
 
 def local_instant(c: Column | str, fmt: str, zone: str = LOCAL_ZONE) -> Column:
@@ -46,7 +52,7 @@ def parse_event_time(c: Column | str, zone: str = LOCAL_ZONE) -> tuple[Column, C
     ``dd/MM/yyyy HH:mm:ss`` in ``zone``. Returns (instant, rule name) where the rule is ``iso``,
     ``local_iso``, ``local_dmy`` or null."""
     t = F.trim(_col(c))
-    iso = F.when(t.rlike(_ISO_WITH_OFFSET), t.try_cast("timestamp"))
+    iso = F.when(t.rlike(_ISO_WITH_OFFSET), _full_iso(t).try_cast("timestamp"))
     local_iso = F.when(t.rlike(_LOCAL_ISO), local_instant(t, "yyyy-MM-dd HH:mm:ss", zone))
     local_dmy = F.when(t.rlike(_LOCAL_DMY), local_instant(t, "dd/MM/yyyy HH:mm:ss", zone))
     instant = F.coalesce(iso, local_iso, local_dmy)

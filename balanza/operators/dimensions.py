@@ -70,12 +70,12 @@ def banks(rows: DataFrame) -> DataFrame:
 def size_class(stats: DataFrame) -> DataFrame:
     """Pareto size class from all-period deposits (``stats`` from :func:`bank_stats`): the running
     share (including the bank itself, banks sorted by volume descending, then by key) up to 0.70 is
-    GRANDE, up to 0.90 MEDIANO, otherwise, or without deposits, PEQUENO."""
+    GRANDE, up to 0.90 MEDIANO, otherwise, or without deposits (of its own or of any bank), PEQUENO."""
     ordered = Window.orderBy(F.col("volumen").desc(), F.col("cod_entidad"))
     running = F.sum("volumen").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     total = F.sum("volumen").over(Window.partitionBy(F.lit(1)))
     ranked = (stats.filter(F.col("volumen").isNotNull()).select("cod_entidad", "volumen")
-              .withColumn("participacion_acum", running.cast("double") / total.cast("double")))
+              .withColumn("participacion_acum", F.try_divide(running.cast("double"), total.cast("double"))))
     out = stats.select("cod_entidad").join(ranked, "cod_entidad", "left")
     share = F.col("participacion_acum")
     return out.select(

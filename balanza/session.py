@@ -56,8 +56,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running balanza jobs")
     folder = tempfile.mkdtemp(prefix="balanza-")
-    sc.setCheckpointDir(folder)
-    spark.conf.set("spark.checkpoint.dir", folder)
+    sc.setCheckpointDir(folder)  # found again by later calls; the setting itself is fixed at start
     return folder
 
 

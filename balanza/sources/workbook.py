@@ -127,8 +127,8 @@ def deposit_sheet_rows(sheet_rows: DataFrame, years=None) -> DataFrame:
         clean_text(cell("CANTON")).alias("canton"),
         cell("CUENTA").alias("cuenta_contable"),
         clean_text(cell("TIPO DE DEPOSITO")).alias("tipo_deposito"),
-        cell("NUMERO DE CUENTAS").try_cast("bigint").alias("numero_cuentas"),
-        cell("NUMERO DE CLIENTES").try_cast("bigint").alias("numero_clientes"),
+        cell("NUMERO DE CUENTAS").try_cast("decimal(38,6)").try_cast("bigint").alias("numero_cuentas"),
+        cell("NUMERO DE CLIENTES").try_cast("decimal(38,6)").try_cast("bigint").alias("numero_clientes"),
         _money("SALDO").alias("saldo"),
         year_folder(F.col("archivo")).alias("anio_archivo"),
     )

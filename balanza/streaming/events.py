@@ -25,6 +25,8 @@ _JSON_SCHEMA = StructType([StructField(f, StringType()) for f in TX_FIELDS]
                           + [StructField("_corrupt_record", StringType())])
 
 ALERT_THRESHOLD = 3000.0
+# A decimal number; a cast alone also takes NaN, Infinity and a type suffix such as 3000d.
+_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 UNKNOWN_CLASS = "NO_DEFINIDO"
 
 EVENT_COLUMNS = [
@@ -44,7 +46,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     j = F.from_json(line, _JSON_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
     parsed = lines.withColumn("_j", j)
     blank = line.isNull() | line.rlike(r"^(?U)\s*$")
-    is_object = (line.rlike(r"^(?U)\s*\{") & F.col("_j").isNotNull() & F.col("_j._corrupt_record").isNull())
+    is_object = (line.rlike(r"^(?U)\s*\{") & F.col("_j").isNotNull() & F.col("_j._corrupt_record").isNull()
+                 & (F.coalesce(F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))), F.lit(0)) == 1))  # nothing after the object
     id_tx = F.col("_j.id_tx")
     motivo = (F.when(blank, F.lit("vacia")).when(~is_object, F.lit("json_roto"))
               .when(id_tx.isNull() | (id_tx == ""), F.lit("sin_id_tx")))
@@ -65,7 +68,7 @@ def enrich(parsed: DataFrame, lookup: DataFrame) -> DataFrame:
         _field("cod_entidad").alias("cod_entidad"), _field("entidad").alias("entidad"),
         _field("canal").alias("canal"), _field("tipo").alias("tipo_transaccion"),
         _field("provincia").alias("provincia"), _field("canton").alias("canton"),
-        _field("monto").try_cast("double").alias("monto"), _field("moneda").alias("moneda"),
+        F.when(_field("monto").rlike(_NUMBER), _field("monto").try_cast("double")).alias("monto"), _field("moneda").alias("moneda"),
         _field("estado").alias("estado"), _field("id_cliente").alias("id_cliente"))
     base = base.withColumn("event_time", iso_instant("ts_origen"))
     dictionary = lookup.select(F.col("cod_entidad").alias("_lk"), F.col("grupo_tamanio").alias("_g"),

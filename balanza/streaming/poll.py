@@ -66,10 +66,9 @@ class AuditLogPoller:
         storage.write_text(self.spark, self._mark_path, str(int(stats["top"])))
         return int(stats["n"])
 
-    def poll_until_caught_up(self, source: DataFrame, max_rows: int | None = None, max_polls: int = 10_000) -> DataFrame:
-        for _ in range(max_polls):
-            if self.poll(source, max_rows) == 0:
-                break
+    def poll_until_caught_up(self, source: DataFrame, max_rows: int | None = None) -> DataFrame:
+        while self.poll(source, max_rows):
+            pass
         return self.read()
 
     def follow(self, load_source, interval_seconds: float = 15.0, rounds: int | None = None,

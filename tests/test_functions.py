@@ -1,5 +1,7 @@
 """Column functions on small rows built here, including odd ones (nulls, tabs, no-break spaces)."""
 
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +11,11 @@ from balanza.functions.rules import band, rule_column
 from balanza.functions.text import (bank_key, business_key, clean_text, fold_tokens, fold_tokens_py, legal_status,
                                     place_key, strip_accents, trade_name)
 
+from balanza.operators.checks import load_reconciliation
+from balanza.operators.dimensions import size_class
+from balanza.sources.csv_io import LOAN_CSV_SCHEMA, read_loan_csv, write_loan_csv
+from balanza.streaming.events import enrich, parse_lines
+
 
 def one(spark, expr, value, schema="x string"):
     return spark.createDataFrame([(value,)], schema).select(expr.alias("y")).first()["y"]
@@ -124,3 +131,38 @@ def test_row_delinquency_counts_null_parts_as_zero(spark):
     df = df.select(F.col("b").cast("decimal(20,2)").alias("b"), F.col("n").cast("decimal(20,2)").alias("n"))
     got = [r["p"] for r in df.select(row_delinquency(F.col("b"), F.col("n")).alias("p")).collect()]
     assert [None if x is None else str(x) for x in got] == ["5.0000", "0.0000", None, "33.3333"]
+
+
+def test_event_times_in_all_iso_forms(spark):
+    forms = ["2026-05-01T12:00Z", "2026-05-01T12:00:00+00", "2026-05-01 07:00:00,000-0500", "2026-05-01T12:00:00.000Z", "2026-05-01T12:00"]
+    df = spark.createDataFrame([(x,) for x in forms], "t string").select(F.unix_seconds(iso_instant("t")))
+    assert {r[0] for r in df.collect()} == {1777636800}
+
+
+def test_event_lines_are_strict(spark):
+    """Made-up lines: text after the object is no JSON object, and only numbers are amounts."""
+    lines = ['{"id_tx":"1"} garbage', '{"id_tx":"1"},{"id_tx":"2"}', '{"id_tx":"1","monto":"NaN"}', '{"id_tx":"1","monto":"3000d"}',
+             '{"id_tx":"1","monto":"3000.5"}']
+    df = parse_lines(spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "i int, line string"))
+    assert [r.motivo for r in df.orderBy("i").collect()] == ["json_roto", "json_roto", None, None, None]
+    events = df.selectExpr("*", "'p' path", "0L offset", "timestamp'2026-05-01' shipped_at")
+    lookup = spark.createDataFrame([], "cod_entidad string, grupo_tamanio string, perfil_negocio string")
+    got = {r.monto for r in enrich(events, lookup).collect()}
+    assert got == {None, 3000.5}
+
+
+def test_bank_sizes_without_any_deposits(spark):
+    stats = spark.createDataFrame([("A", Decimal("0.00")), ("B", None)], "cod_entidad string, volumen decimal(38,2)")
+    assert {r.grupo_tamanio for r in size_class(stats).collect()} == {"PEQUENO"}
+
+
+def test_reconciliation_names_both_ends_of_a_nature_without_facts(spark):
+    rows = spark.createDataFrame([("PASIVO", Decimal("5.00"))], "naturaleza string, saldo_total decimal(20,2)")
+    got = {r.extremo: (r.filas, r.saldo) for r in load_reconciliation(rows, rows.limit(0)).collect()}
+    assert got == {"origen": (1, 5), "destino": (0, 0), "diferencia": (1, 5)}
+
+
+def test_loan_csv_keeps_empty_texts_and_line_breaks(spark, tmp_path):
+    row = (None, "", 'A "B";\nC', None, " x ", None, None, None, Decimal("1.50"), "f")
+    write_loan_csv(spark.createDataFrame([row], LOAN_CSV_SCHEMA), str(tmp_path / "csv"))
+    assert [tuple(r) for r in read_loan_csv(spark, str(tmp_path / "csv")).collect()] == [row]
