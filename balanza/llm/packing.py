@@ -33,6 +33,15 @@ class WordEncoder:
         self.marks = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
 
+    @staticmethod
+    def parts(word: str) -> tuple[str, ...]:
+        """What can be encoded apart: a plain word, in lower case, and the sign that closes it."""
+        stem, sign = (word[:-1], word[-1:]) if word[-1:] in (".", ",", ";", ":") else (word, "")
+        if not stem.isalpha() or max(stem) >= "\u0250":
+            return (word,)
+        stem = stem.lower() if stem.isascii() else stem
+        return (stem, sign) if sign else (stem,)
+
     def encode(self, batch: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""
         known = self.known
@@ -40,10 +49,13 @@ class WordEncoder:
             known.clear()
         words = [None if any(m in t for m in self.marks) else t.replace("\n", " ").split(" ") for t in batch]
         new = {w for ws in words if ws is not None for w in ws if w not in known}
-        if new:
-            new = list(new)
-            for w, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
+        parts = {w: self.parts(w) for w in new}
+        unseen = list({p for ps in parts.values() for p in ps if p not in known})
+        if unseen:
+            for w, e in zip(unseen, self.tokenizer.encode_batch_fast(unseen, add_special_tokens=False), strict=True):
                 known[w] = np.array(e.ids, "<u4").tobytes()
+        for w, ps in parts.items():
+            known[w] = b"".join([known[p] for p in ps])
         return [np.array(self.tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() if ws is None
                 else b"".join(map(known.__getitem__, ws)) for t, ws in zip(batch, words, strict=True)]
 
