@@ -50,10 +50,16 @@ class WordEncoder:
         words = [None if any(m in t for m in self.marks) else t.replace("\n", " ").split(" ") for t in batch]
         new = {w for ws in words if ws is not None for w in ws if w not in known}
         parts = {w: self.parts(w) for w in new}
-        unseen = list({p for ps in parts.values() for p in ps if p not in known})
-        if unseen:
-            for w, e in zip(unseen, self.tokenizer.encode_batch_fast(unseen, add_special_tokens=False), strict=True):
-                known[w] = np.array(e.ids, "<u4").tobytes()
+        unseen = {p for ps in parts.values() for p in ps if p not in known}
+        plain = [p for p in unseen if p.isalpha() and max(p) < "\u0250"]
+        if plain:  # one call for all: each plain word stays a word of its own
+            joint = self.tokenizer.encode(" ".join(plain), add_special_tokens=False)
+            ids, cuts = np.array(joint.ids, "<u4"), np.searchsorted(joint.word_ids, np.arange(len(plain) + 1))
+            for w, x, y in zip(plain, cuts.tolist(), cuts[1:].tolist(), strict=False):
+                known[w] = ids[x:y].tobytes()
+        others = list(unseen.difference(plain))
+        for w, e in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
+            known[w] = np.array(e.ids, "<u4").tobytes()
         for w, ps in parts.items():
             known[w] = b"".join([known[p] for p in ps])
         return [np.array(self.tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() if ws is None
