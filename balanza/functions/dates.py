@@ -34,12 +34,12 @@ def _full_iso(t: Column) -> Column:
     return F.regexp_replace(F.replace(t, F.lit(","), F.lit(".")), r"(:\d{2}(?:\.\d+)?[+-]\d{2})$", "$1:00")
 
 
-def iso_instant(c: Column | str) -> Column:
+def iso_instant(c: Column | str, zone: str = LOCAL_ZONE) -> Column:
     """An ISO-8601 date-time (``T`` or space separator) as an instant; a text without an offset is
-    read as UTC. Other layouts give null."""
+    read in ``zone``. Other layouts give null."""
     t = _col(c)
     return (F.when(t.rlike(_ISO_WITH_OFFSET), _full_iso(t).try_cast("timestamp"))
-            .when(t.rlike(_ISO_NO_OFFSET), F.concat(_full_iso(t), F.lit("Z")).try_cast("timestamp")))
+            .when(t.rlike(_ISO_NO_OFFSET), F.concat(_full_iso(t), F.lit(" " + zone)).try_cast("timestamp")))
 
 
 def local_instant(c: Column | str, fmt: str, zone: str = LOCAL_ZONE) -> Column:

@@ -62,11 +62,6 @@ def bank_stats(rows: DataFrame) -> DataFrame:
         F.countDistinct("canton").alias("_nc")))
 
 
-def banks(rows: DataFrame) -> DataFrame:
-    """Distinct bank keys seen in any balance row."""
-    return rows.filter(_has_key()).select("cod_entidad").distinct()
-
-
 def size_class(stats: DataFrame) -> DataFrame:
     """Pareto size class from all-period deposits (``stats`` from :func:`bank_stats`): the running
     share (including the bank itself, banks sorted by volume descending, then by key) up to 0.70 is
@@ -183,7 +178,8 @@ def geography(stats: DataFrame, regions: DataFrame, principal: DataFrame) -> Dat
 
 
 def products(rows: DataFrame) -> DataFrame:
-    """Product dimension: loan segments ordered from 1, deposit types ordered from 100."""
+    """Product dimension: loan segments ordered from 1, deposit types ordered from 100. ``producto_sk``
+    numbers all products in that order, loans first where it ties."""
     loans = (rows.filter((F.col("naturaleza") == ACTIVO) & F.col("producto").isNotNull())
              .select("producto").distinct())
     loan_products = loans.select(
@@ -213,7 +209,8 @@ def products(rows: DataFrame) -> DataFrame:
         (~is_term).alias("es_a_la_vista"),
         lo.alias("plazo_dias_min"), hi.alias("plazo_dias_max"),
         (F.row_number().over(Window.orderBy("producto")) + 99).cast("smallint").alias("orden_presentacion"))
-    return loan_products.unionByName(deposit_products)
+    return loan_products.unionByName(deposit_products).withColumn(
+        "producto_sk", F.row_number().over(Window.orderBy("orden_presentacion", "familia", "nombre_producto")))
 
 
 def calendar(dates: DataFrame, date_col: str = "fecha") -> DataFrame:
@@ -243,15 +240,15 @@ def calendar(dates: DataFrame, date_col: str = "fecha") -> DataFrame:
 def static_dims(spark: SparkSession) -> tuple[DataFrame, DataFrame]:
     """The two operation types and the four data sources."""
     operations = spark.createDataFrame(
-        [(1, "COL", "Colocaciones", ACTIVO, "Cartera de credito (activo)"),
-         (2, "CAP", "Captaciones", PASIVO, "Depositos del publico (pasivo)")],
+        [(1, "COL", "COLOCACION", ACTIVO, "Cartera de credito (activo)"),
+         (2, "CAP", "CAPTACION", PASIVO, "Depositos del publico (pasivo)")],
         "tipo_operacion_sk int, cod_operacion string, nombre_operacion string, naturaleza string, descripcion string")
     sources = spark.createDataFrame(
-        [(1, SOURCE_DEPOSITS, "Staging de captaciones", "RELACIONAL", "PostgreSQL", "TABLA", "Depositos por canton"),
+        [(1, SOURCE_DEPOSITS, "Captaciones banca privada", "RELACIONAL", "PostgreSQL", "TABLA", "Depositos por canton"),
          (2, SOURCE_CATALOGS, "Catalogos maestros", "RELACIONAL", "MySQL", "TABLA", "Entidades, geografia y productos"),
-         (3, SOURCE_WORKBOOK, "Libros de cartera", "ARCHIVO", "Excel", "XLSX", "Cartera por segmento"),
-         (4, SOURCE_CSV, "Cartera en texto", "ARCHIVO", "CSV", "CSV", "Cartera por segmento, separada por ;")],
-        "fuente_sk int, cod_fuente string, nombre_fuente string, tipo_tecnologia string, sistema_origen string, "
+         (3, SOURCE_WORKBOOK, "Colocaciones 2024-2025", "ARCHIVO", "Excel XLSX", "XLSX", "Cartera por segmento"),
+         (4, SOURCE_CSV, "Colocaciones 2026", "ARCHIVO", "CSV", "CSV", "Cartera por segmento, separada por ;")],
+        "fuente_sk int, cod_fuente string, nombre_fuente string, tipo_tecnologia string, fuente_tecnologia string, "
         "formato_archivo string, descripcion string")
     return operations, sources
 

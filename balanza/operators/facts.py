@@ -49,12 +49,16 @@ def fact_candidates(rows: DataFrame, versions: DataFrame, geography: DataFrame,
         "*",
         F.col("version").isNull().alias("falta_entidad"),
         F.col("_geo").isNull().alias("falta_geografia"),
-        F.col("_prod").isNull().alias("falta_producto"),
-        F.col("fecha_corte").isNull().alias("falta_tiempo")).drop("_geo", "_prod")
+        F.col("_prod").isNull().alias("falta_producto")).drop("_geo", "_prod")
 
 
-def orphan_counts(candidates: DataFrame) -> DataFrame:
-    """Candidates per (nature, missing key); a row missing several keys counts under each."""
+def orphan_counts(candidates: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Candidates per (nature, missing key); a row missing several keys counts under each.
+
+    The calendar holds the dates of the fact, so a date on which no row found all its keys is missing.
+    """
+    dates = calendar.select(F.col("fecha").alias("fecha_corte"), F.lit(False).alias("falta_tiempo"))
+    candidates = candidates.join(dates, "fecha_corte", "left").fillna(True, ["falta_tiempo"])
     keys = [("entidad", "falta_entidad"), ("geografia", "falta_geografia"),
             ("producto", "falta_producto"), ("tiempo", "falta_tiempo")]
     stacked = F.explode(F.array(*[F.when(F.col(flag), F.lit(name)) for name, flag in keys]))
@@ -65,55 +69,61 @@ def orphan_counts(candidates: DataFrame) -> DataFrame:
 
 def facts(candidates: DataFrame) -> DataFrame:
     """The monthly balance fact: candidates with every dimension key, in the fact's columns."""
-    ok = ~(F.col("falta_entidad") | F.col("falta_geografia") | F.col("falta_producto") | F.col("falta_tiempo"))
+    ok = ~(F.col("falta_entidad") | F.col("falta_geografia") | F.col("falta_producto"))
     return candidates.filter(ok).withColumnRenamed("fecha_corte", "fecha").select(*FACT_COLUMNS)
 
 
-def first_per_code(dim: DataFrame, code: str, order: str) -> DataFrame:
+def first_per_code(dim: DataFrame, code: str, *order: str) -> DataFrame:
     """One dimension row per business code: the one first in ``order`` when a cut code repeats."""
-    w = Window.partitionBy(code).orderBy(order)
+    w = Window.partitionBy(code).orderBy(*order)
     return dim.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 
-def star_cube(fact: DataFrame, calendar: DataFrame, versions: DataFrame, geography: DataFrame,
-              products: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
-    """Every fact row with the attributes of its dimensions (one output row per fact row).
+# The cube: each dimension's columns, then the keys and measures of the fact.
+CUBE_COLUMNS = [
+    "fecha", "anio", "semestre", "trimestre", "mes", "nombre_mes", "anio_mes", "etiqueta_trim", "es_fin_trimestre",
+    "cod_entidad", "entidad", "estado_entidad", "grupo_tamanio", "perfil_negocio", "cobertura_geo",
+    "region", "provincia", "canton", "nivel_bancarizacion",
+    "familia", "subfamilia", "nombre_producto", "cuenta_contable", "es_a_la_vista",
+    "nombre_operacion", "naturaleza", "cod_fuente", "fuente_tecnologia", "nombre_fuente",
+    "saldo_total", "saldo_por_vencer", "saldo_no_devenga", "saldo_vencido", "saldo_improductivo",
+    "numero_cuentas", "numero_clientes", "saldo_promedio_cliente",
+]
 
-    ``carry`` names further fact columns to keep (the fact key or other measures).
-    """
-    cal = calendar.select("fecha", "anio", "anio_mes", "trimestre", "etiqueta_trim", "es_fin_trimestre")
-    ver = versions.select("cod_entidad", "version", F.col("nombre_comercial").alias("entidad"),
-                          "grupo_tamanio", "perfil_negocio")
-    geo = first_per_code(geography, "cod_geografia", "geografia_sk").select("cod_geografia", "region", "provincia", "canton")
-    prod = first_per_code(products, "cod_producto", "orden_presentacion").select(
-        "cod_producto", "familia", "subfamilia", "nombre_producto")
-    cube = (fact.join(cal, "fecha").join(ver, ["cod_entidad", "version"])
-            .join(geo, "cod_geografia").join(prod, "cod_producto"))
-    return cube.select(
-        "fecha", "anio", "anio_mes", "trimestre", "etiqueta_trim", "es_fin_trimestre",
-        "cod_entidad", "entidad", "grupo_tamanio", "perfil_negocio",
-        "region", "provincia", "canton", "familia", "subfamilia", "nombre_producto",
-        "naturaleza", "cod_fuente", "saldo_total", "saldo_improductivo", "numero_clientes", *carry)
-
-
-def with_serial_key(df: DataFrame, name: str, fixed_partitions: bool = False) -> DataFrame:
-    """Add a dense serial key 1..n.
-
-    Each row gets its position within its partition plus the row count of all earlier partitions.
-    Only one small row per partition (its count) is aggregated; no row passes through a single
-    task. The partitions must be the same in both passes: a plain scan of written files already
-    is (``fixed_partitions=True``); anything else is checkpointed first.
+DIMENSION_KEYS = ["tiempo_sk", "entidad_sk", "geografia_sk", "producto_sk", "tipo_operacion_sk", "fuente_sk"]
+MEASURES = CUBE_COLUMNS[CUBE_COLUMNS.index("saldo_total"):]
+
+
+def with_dimensions(fact: DataFrame, calendar: DataFrame, versions: DataFrame, geography: DataFrame, products: DataFrame,
+                    operations: DataFrame, sources: DataFrame) -> DataFrame:
+    """Every fact row once, with the columns of its six dimension rows, their integer keys included."""
+    ver = versions.select("entidad_sk", "cod_entidad", "version", F.col("nombre_comercial").alias("entidad"),
+                          "estado_entidad", "grupo_tamanio", "perfil_negocio", "cobertura_geo")
+    geo = first_per_code(geography, "cod_geografia", "geografia_sk").select(
+        "geografia_sk", "cod_geografia", "region", "provincia", "canton", "nivel_bancarizacion")
+    prod = first_per_code(products, "cod_producto", "es_a_la_vista", "orden_presentacion")
+    return (fact.join(calendar, "fecha").join(ver, ["cod_entidad", "version"])
+            .join(geo, "cod_geografia").join(prod, "cod_producto")
+            .join(operations.select("tipo_operacion_sk", "naturaleza", "nombre_operacion"), "naturaleza")
+            .join(sources.select("fuente_sk", "cod_fuente", "fuente_tecnologia", "nombre_fuente"), "cod_fuente"))
+
+
+def with_stable_key(df: DataFrame, name: str) -> DataFrame:
+    """Number the rows from 1 in the order of all their columns, so that equal tables get equal keys.
+
+    The rows are range-partitioned and sorted, and a row's number is its place in its partition plus
+    the rows of all earlier partitions. Equal rows are kept apart by their place in the input, so a
+    row repeated very often still spreads over many tasks. Places are written down once, in the
+    shared checkpoint folder: a lost executor can't change them.
     """
-    from balanza.session import checkpoint_dir
-
-    if fixed_partitions:
-        fixed = df
-    else:
-        checkpoint_dir(df.sparkSession)
-        fixed = df.checkpoint(eager=True)
-    tagged = fixed.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
-    sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select("_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_off"))
-    position = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
-    return (tagged.join(offsets, "_pid").withColumn(name, F.col("_off") + position + 1)
-            .drop("_pid", "_mid", "_off"))
+    from balanza.session import run_dir
+
+    path = f"{run_dir(df.sparkSession, 'ordered')}/rows"
+    tied = df.withColumn("_tie", F.monotonically_increasing_id())
+    (tied.orderBy(*df.columns, "_tie").drop("_tie").withColumn("_part", F.spark_partition_id())
+     .withColumn("_at", F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("long"), 33))
+     .write.parquet(path))
+    placed = df.sparkSession.read.parquet(path)
+    sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = sizes.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_before"))
+    return placed.join(before, "_part").withColumn(name, F.col("_before") + F.col("_at") + 1).select(*df.columns, name)

@@ -19,9 +19,11 @@ from balanza.plans.warehouse import Warehouse, loaded_events_path, loaded_wareho
 from balanza.session import run_dir
 from balanza.sources import storage
 from balanza.sources.tables import read_table, table_path
+from balanza.sources.workbook import raw_places
 from balanza.streaming import analytics
 from balanza.streaming.events import invalid_lines, utc_day, valid_events
 from balanza.streaming.ingest import (read_windowed_result, run_ingest, start_windowed_counts)
+from balanza.streaming.ledger import read_ledger, start_ledger
 from balanza.streaming.poll import AuditLogPoller, health_summary
 
 # Report parameters: the snapshot month of the monthly reports, the year of the segment view and
@@ -57,8 +59,7 @@ def place_conform(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw (province, canton) pair with its cleaned names and geography code."""
     wh = _wh(spark, folder)
     cols = ["provincia", "canton"]
-    raw = (wh.deposits_raw.select(*cols).unionByName(wh.loan_csv.select(*cols))
-           .unionByName(wh.workbook_loans.select(*cols)).unionByName(wh.workbook_deposits.select(*cols))
+    raw = (wh.deposits_raw.select(*cols).unionByName(wh.loan_csv.select(*cols)).unionByName(raw_places(wh.sheets))
            .filter(F.col("provincia").isNotNull() & F.col("canton").isNotNull()).distinct())
     return raw.select("provincia", "canton", clean_text("provincia").alias("provincia_limpia"),
                       clean_text("canton").alias("canton_limpio"),
@@ -136,21 +137,30 @@ def geography_dim(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_dim(spark: SparkSession, folder: str) -> DataFrame:
     """Product dimension."""
-    return _wh(spark, folder).products
+    return _wh(spark, folder).products.drop("producto_sk")
 
 
-def enrichment_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+def enrichment_snapshot(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Publish the stream's enrichment dictionary from the current bank versions.
 
-    Fails rather than publishing an empty dictionary.
+    ``target`` is the folder that the ingest stream reads its dictionary from. Without any current
+    version the job fails, and a dictionary published there earlier stays as it was.
     """
     snap = dimensions.current_snapshot(_wh(spark, folder).versions)
-    target = run_dir(spark, "enrichment_snapshot")
-    snap.write.mode("overwrite").parquet(target)
-    written = spark.read.parquet(target)
-    if written.isEmpty():
+    if snap.isEmpty():
         raise RuntimeError("no current bank version: the enrichment dictionary would be empty")
-    return written
+    target = target or run_dir(spark, "enrichment_snapshot")
+    snap.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
+def published_dictionary_enrichment(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the current bank classes where the ingest stream reads them, then run the stream; returns
+    the valid events with the classes they got."""
+    root = run_dir(spark, "published_dictionary_enrichment")
+    enrichment_snapshot(spark, folder, f"{root}/dictionary")
+    found = run_ingest(spark, table_path(folder, "tx_lines"), f"{root}/dictionary", f"{root}/events", f"{root}/_checkpoint")
+    return valid_events(found).select("path", "offset", "shipped_at", "id_tx", "cod_entidad", "grupo_tamanio", "perfil_negocio")
 
 
 # ---------------------------------------------------------------- keys and facts
@@ -185,7 +195,7 @@ def fact_balances_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def orphan_split(spark: SparkSession, folder: str) -> DataFrame:
     """Fact candidates lacking a time, bank, place or product key, per nature and missing key."""
-    return facts.orphan_counts(_wh(spark, folder).candidates)
+    return facts.orphan_counts(_wh(spark, folder).candidates, _wh(spark, folder).calendar)
 
 
 def star_cube(spark: SparkSession, folder: str) -> DataFrame:
@@ -335,6 +345,14 @@ def transaction_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
                       f"{root}/events", f"{root}/_checkpoint")
 
 
+def transaction_ledger(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Every transaction once, with its first delivery. Runs over the same ``root`` continue one ledger."""
+    root = root or run_dir(spark, "transaction_ledger")
+    query = start_ledger(spark, table_path(folder, "tx_lines"), f"{root}/ledger", f"{root}/_checkpoint")
+    query.awaitTermination()
+    return read_ledger(spark, f"{root}/ledger")
+
+
 def stream_invalid_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Write and return the quarantine table of invalid lines."""
     target = run_dir(spark, "stream_invalid_lines")

@@ -9,6 +9,8 @@ from balanza.operators import checks, olap
 from balanza.operators.conform import PASIVO
 from balanza.plans import loads
 from balanza.plans.warehouse import Warehouse, loaded_events_path, loaded_warehouse
+from balanza.session import run_dir
+from balanza.sources.keyed import KeyedSet
 from balanza.sources.tables import read_table
 from balanza.streaming import analytics
 
@@ -51,7 +53,8 @@ def olap_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def warehouse_checks(spark: SparkSession, folder: str) -> DataFrame:
     """The post-load checks: table counts, orphans, source contribution, deposit reconciliation,
-    bank history, hierarchy, time coverage, balance identity and constraints."""
+    bank history, hierarchy, time coverage, balance identity, constraints and agreement with a
+    second build of the warehouse."""
     wh = loaded_warehouse(spark, folder)
     fact = wh.fact
     recon = checks.load_reconciliation(wh.rows, fact).filter(F.col("naturaleza") == PASIVO)
@@ -72,15 +75,13 @@ def warehouse_checks(spark: SparkSession, folder: str) -> DataFrame:
               ["filas_activo", "descuadradas", "diferencia_max"]),
         _long(checks.constraint_check(wh.versions, wh.geography, wh.products, wh.calendar, fact),
               "09_restricciones", F.concat_ws(".", "tabla", "regla"), ["violaciones"]),
+        _long(implementation_diff(spark, folder), "10_otra_construccion", F.concat_ws(".", "comparacion", "clave"),
+              ["valor_a", "valor_b"]),
     ])
 
 
-def implementation_diff(spark: SparkSession, folder: str) -> DataFrame:
-    """Compare two independently built warehouses: one conforming names with per-row rules, one
-    conforming each distinct raw value once and joining the result back. Row counts per table and
-    balance sums per nature must agree exactly."""
-    a = Warehouse.from_folder(spark, folder, stage=True)
-    b = Warehouse.from_folder(spark, folder, stage=True, conform_by_dictionary=True)
+def compare_builds(a: Warehouse, b: Warehouse) -> DataFrame:
+    """Row counts per table and balance sums per nature of two warehouses, side by side."""
     counts = checks.compare_counts(checks.table_counts(a.tables()), checks.table_counts(b.tables()))
     amounts = checks.compare_amounts(a.fact, b.fact)
     return (counts.select(F.lit("filas").alias("comparacion"), F.col("tabla").alias("clave"),
@@ -90,6 +91,13 @@ def implementation_diff(spark: SparkSession, folder: str) -> DataFrame:
                                         F.col("saldo_a").alias("valor_a"), F.col("saldo_b").alias("valor_b"), "estado")))
 
 
+def implementation_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare the loaded warehouse, which conforms names row by row, with a second build that conforms
+    each distinct raw value once and joins the result back. Counts and sums must agree exactly."""
+    return compare_builds(loaded_warehouse(spark, folder),
+                          Warehouse.from_folder(spark, folder, stage=True, conform_by_dictionary=True))
+
+
 def event_report(spark: SparkSession, folder: str) -> DataFrame:
     """Event ingest report: totals, latency percentiles, top banks and channels by events, top banks
     by amount, hourly throughput."""
@@ -110,35 +118,45 @@ def event_report(spark: SparkSession, folder: str) -> DataFrame:
     ])
 
 
-def ingest_verification(spark: SparkSession, folder: str) -> DataFrame:
-    """Counts and sums of sources against the ingested stores, and enrichment coverage.
+def _ends(name: str, source: DataFrame, stored: DataFrame) -> DataFrame:
+    """One control: the only value of ``source`` beside the only value of ``stored``."""
+    both = source.toDF("origen").crossJoin(stored.toDF("destino"))  # one row each
+    return both.select(F.lit(name).alias("control"), *(F.coalesce(c, F.lit(0)).cast("decimal(38,2)").alias(c) for c in both.columns))
+
+
+def verify_ingest(deposits: DataFrame, fact: DataFrame, rejected: DataFrame, loans: DataFrame, documents: DataFrame,
+                  lines: DataFrame, events: DataFrame) -> DataFrame:
+    """Rows and balances of each source against what its store holds.
 
-    Deposits: staging rows against fact rows plus rejected rows. Loan CSV: input rows against the
-    copies folded into the keyed document set. Transactions: shipped lines against event rows.
+    ``rejected`` are the deposits that the fact load left out, for a failed rule or a missing key;
+    ``documents`` hold the number of loan rows folded into them. ``estado`` is ``OK`` where both ends agree.
     """
+    rows, balance = F.count(F.lit(1)), F.sum("saldo_total")
+    kept = fact.select("saldo_total").unionByName(rejected.select("saldo_total"))
+    out = _union([
+        _ends("captaciones_filas", deposits.agg(rows), kept.agg(rows)),
+        _ends("captaciones_saldo", deposits.agg(balance), kept.agg(balance)),
+        _ends("cartera_csv_filas", loans.agg(rows), documents.agg(F.sum("n_copies"))),
+        _ends("cartera_csv_saldo", loans.agg(F.sum("total_saldo")),
+              documents.agg(F.sum(F.col("total_saldo") * F.col("n_copies").cast("decimal(18,0)")))),
+        _ends("transacciones_filas", lines.agg(rows), events.agg(rows)),
+        _ends("eventos_enriquecidos", events.agg(F.count_if(F.col("raw_line").isNull())),
+              events.agg(F.count_if(F.col("raw_line").isNull() & ~F.array_contains("tags", "sin_catalogo")))),
+    ])
+    return out.withColumn("estado", F.when(F.col("origen") == F.col("destino"), "OK").otherwise("DIFIERE"))
+
+
+def ingest_verification(spark: SparkSession, folder: str) -> DataFrame:
+    """Check that rows and balances agree between the sources and the ingested stores, and how many
+    events found their bank in the dictionary."""
     wh = loaded_warehouse(spark, folder)
-    deposits = wh.rows.filter(F.col("cod_fuente") == "F1_POSTGRES")
-    dep_src = deposits.agg(F.count(F.lit(1)).alias("origen"))
-    dep_dst = wh.fact.filter(F.col("cod_fuente") == "F1_POSTGRES").agg(F.count(F.lit(1)).alias("escritas"))
-    dep_rej = deposits.agg(F.count_if(F.col("motivo_rechazo").isNotNull()).alias("rechazadas"))
-    dep = (dep_src.withColumn("_k", F.lit(1)).join(dep_dst.withColumn("_k", F.lit(1)), "_k")
-           .join(dep_rej.withColumn("_k", F.lit(1)), "_k")
-           .select(F.lit("captaciones_filas").alias("control"), F.col("origen").cast("double"),
-                   (F.col("escritas") + F.col("rechazadas")).cast("double").alias("destino")))
+    of_deposits = F.col("cod_fuente") == "F1_POSTGRES"
+    orphans = wh.candidates.where("falta_entidad OR falta_geografia OR falta_producto")
+    rejected = wh.rows.where("motivo_rechazo IS NOT NULL").select("cod_fuente", "saldo_total").unionByName(
+        orphans.select("cod_fuente", "saldo_total"))
     loans = read_table(spark, folder, "loan_rows")
-    docs = loads.loan_documents(loans)
-    csv = (loans.agg(F.count(F.lit(1)).alias("origen")).withColumn("_k", F.lit(1))
-           .join(docs.agg(F.sum("n_copies").alias("destino")).withColumn("_k", F.lit(1)), "_k")
-           .select(F.lit("cartera_csv_filas").alias("control"), F.col("origen").cast("double"),
-                   F.col("destino").cast("double")))
-    lines = read_table(spark, folder, "tx_lines")
-    events = spark.read.parquet(loaded_events_path(spark, folder))
-    tx = (lines.agg(F.count(F.lit(1)).alias("origen")).withColumn("_k", F.lit(1))
-          .join(events.agg(F.count(F.lit(1)).alias("destino")).withColumn("_k", F.lit(1)), "_k")
-          .select(F.lit("transacciones_filas").alias("control"), F.col("origen").cast("double"),
-                  F.col("destino").cast("double")))
-    cov = analytics.enrichment_coverage(events).agg(
-        F.sum("n").alias("origen"), F.sum(F.col("n") - F.col("sin_catalogo")).alias("destino")).select(
-        F.lit("eventos_enriquecidos").alias("control"), F.col("origen").cast("double"), F.col("destino").cast("double"))
-    out = dep.unionByName(csv).unionByName(tx).unionByName(cov)
-    return out.withColumn("estado", F.when(F.col("origen") == F.col("destino"), "OK").otherwise("DIFIERE"))
+    documents = KeyedSet(spark, run_dir(spark, "ingest_verification"), ["doc_id"]).upsert(loads.loan_documents(loans))
+    return verify_ingest(
+        read_table(spark, folder, "deposit_rows").withColumnRenamed("saldo", "saldo_total"), wh.fact.where(of_deposits),
+        rejected.where(of_deposits), loans, documents, read_table(spark, folder, "tx_lines"),
+        spark.read.parquet(loaded_events_path(spark, folder)))

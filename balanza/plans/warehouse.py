@@ -45,7 +45,8 @@ class Warehouse:
         if self._stage_root is None:
             self._stage_root = run_dir(self.spark, "warehouse-stage")
         path = f"{self._stage_root}/{name}"
-        writer = df.write.mode("overwrite")
+        # Rows of one partition value meet in few tasks (large values still split), so files stay few.
+        writer = (df.hint("rebalance", F.col(partition_by)) if partition_by else df).write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(partition_by)
         writer.parquet(path)
@@ -148,8 +149,19 @@ class Warehouse:
         return self._staged(calendar, "dim_tiempo") if self.stage else calendar
 
     @cached_property
+    def wide_fact(self) -> DataFrame:
+        return facts.with_dimensions(self.fact, self.calendar, self.versions, self.geography, self.products,
+                                     self.operations, self.sources)
+
+    @property
     def cube(self) -> DataFrame:
-        return facts.star_cube(self.fact, self.calendar, self.versions, self.geography, self.products)
+        return self.wide_fact.select(*facts.CUBE_COLUMNS)
+
+    @property
+    def keyed_fact(self) -> DataFrame:
+        """The fact with integer keys into its dimensions and a key of its own; both survive a reload."""
+        return facts.with_stable_key(self.wide_fact.select(*facts.DIMENSION_KEYS, *facts.MEASURES), "saldo_sk").select(
+            "saldo_sk", *facts.DIMENSION_KEYS, *facts.MEASURES)
 
     def tables(self) -> dict[str, DataFrame]:
         """The warehouse tables under their published names."""
@@ -180,25 +192,24 @@ WAREHOUSE_INPUTS = ("deposit_rows", "loan_rows", "sheet_rows")
 
 
 def input_signature(spark: SparkSession, folder: str, names: tuple[str, ...] = WAREHOUSE_INPUTS) -> tuple:
-    """Paths, sizes and modification times of every file of the input tables."""
+    """Size and modification time of each input table: one look at its file or folder, however many
+    files it holds (a folder's time changes when files are added, replaced or removed)."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     entries = []
     for name in names:
         path = jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
         fs = path.getFileSystem(conf)
-        files = fs.listFiles(path, True)
-        while files.hasNext():
-            st = files.next()
-            entries.append((str(st.getPath()), int(st.getLen()), int(st.getModificationTime())))
-    return tuple(sorted(entries))
+        st = fs.getFileStatus(path)
+        entries.append((str(st.getPath()), int(st.getLen()), int(st.getModificationTime())))
+    return tuple(entries)
 
 
 def loaded_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     """The staged warehouse of these inputs, loaded once per session.
 
     Report jobs read the staged fact and dimensions instead of re-running the load; a change to
-    any input file (path, size or modification time) gives a fresh load.
+    any input table (size or modification time) gives a fresh load.
     """
     key = (spark.sparkContext.applicationId, folder.rstrip("/"), input_signature(spark, folder))
     wh = _LOADED.get(key)

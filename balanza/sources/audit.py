@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 AUDIT_SCHEMA = (
     "proceso string, fuente string, objeto_destino string, filas_leidas long, filas_escritas long, "
@@ -13,12 +12,6 @@ AUDIT_SCHEMA = (
 )
 
 
-def count_split(df: DataFrame, accepted: F.Column) -> tuple[int, int]:
-    """(rows, accepted rows) of ``df`` in a single pass."""
-    row = df.agg(F.count(F.lit(1)).alias("n"), F.count_if(accepted).alias("ok")).first()
-    return int(row["n"]), int(row["ok"])
-
-
 def audit_row(spark: SparkSession, proceso: str, fuente: str, objeto: str, read: int, written: int,
               started: dt.datetime, ended: dt.datetime, mensaje: str | None = None) -> DataFrame:
     rejected = read - written

@@ -4,35 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# The six inputs: deposit staging rows, loan CSV rows, raw workbook sheet rows, shipped transaction
-# lines, the ETL audit log and the published bank enrichment dictionary.
-INPUT_TABLES = ("deposit_rows", "loan_rows", "sheet_rows", "tx_lines", "audit_runs", "bank_lookup")
+# The inputs: deposit staging rows, loan CSV rows, raw workbook sheet rows, shipped transaction
+# lines, the ETL audit log, the published bank enrichment dictionary and the lines staged from deposit workbooks.
+INPUT_TABLES = ("deposit_rows", "loan_rows", "sheet_rows", "tx_lines", "audit_runs", "bank_lookup", "deposit_staged")
 
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str, min_partitions: int | None = None) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one input table; Parquet carries its schema, so scans prune columns and push filters.
 
-    A table stored as fewer splits than half the session's parallelism (a small file with one row
-    group) is spread round-robin over ``min_partitions`` (default: the session's parallelism) so
-    the per-row work after the scan uses every core. Large tables already scan as many splits and
-    are left as they are, with no extra shuffle.
+    The setting ``spark.balanza.inputPartitions``, if given, deals every table to so many tasks after
+    the scan. It helps where small files of one row group each meet many cores.
     """
-    return spread(spark.read.parquet(table_path(folder, name)), min_partitions)
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over ``min_partitions`` (default: the session's parallelism) when it has
-    at most half as many partitions; otherwise return it unchanged."""
-    try:
-        want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        have = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the scan's own splits.
-        return df
-    if have * 2 <= want:
-        return df.repartition(want)
-    return df
+    table = spark.read.parquet(table_path(folder, name))
+    tasks = spark.conf.get("spark.balanza.inputPartitions", None)
+    return table.repartition(int(tasks)) if tasks else table

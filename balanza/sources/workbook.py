@@ -88,8 +88,7 @@ def loan_sheet_rows(sheet_rows: DataFrame, years=None) -> DataFrame:
 
     The segment comes from the sheet name; an unmapped sheet passes its own name.
     """
-    sheets = for_years(sheet_rows, years).filter(in_folder(F.col("archivo"), "cartera")
-                                                 & F.upper(F.col("hoja")).startswith("BASE"))
+    sheets = for_years(sheet_rows, years).filter(is_loan_sheet())
     key = F.upper(F.trim(F.col("hoja")))
     segment = F.col("hoja")
     for sheet, seg in LOAN_SHEET_SEGMENTS.items():
@@ -111,12 +110,26 @@ def loan_sheet_rows(sheet_rows: DataFrame, years=None) -> DataFrame:
     )
 
 
-def deposit_sheet_rows(sheet_rows: DataFrame, years=None) -> DataFrame:
+def is_loan_sheet() -> Column:
+    return in_folder(F.col("archivo"), "cartera") & F.upper(F.col("hoja")).startswith("BASE")
+
+
+def is_deposit_sheet() -> Column:
+    return in_folder(F.col("archivo"), "captaciones") & (F.upper(F.trim(F.col("hoja"))) == DEPOSIT_SHEET)
+
+
+def raw_places(sheet_rows: DataFrame) -> DataFrame:
+    """Province and canton of every data row, exactly as its cells hold them."""
+    return data_rows(sheet_rows.filter(is_loan_sheet() | is_deposit_sheet())).select(
+        cell("PROVINCIA").alias("provincia"), cell("CANTON").alias("canton"))
+
+
+def deposit_sheet_rows(sheet_rows: DataFrame, years=None, carry: tuple[str, ...] = ()) -> DataFrame:
     """Deposit rows of the ``BASE BANCA PRIVADA`` sheet of each deposit workbook (folder
-    ``captaciones``), optionally only of the given year folders."""
-    sheets = for_years(sheet_rows, years).filter(in_folder(F.col("archivo"), "captaciones")
-                                                 & (F.upper(F.trim(F.col("hoja"))) == DEPOSIT_SHEET))
-    return data_rows(sheets).select(
+    ``captaciones``), optionally only of the given year folders. ``carry`` names columns of the
+    sheet rows to keep besides."""
+    return data_rows(for_years(sheet_rows, years).filter(is_deposit_sheet())).select(
+        *carry,
         base_name(F.col("archivo")).alias("archivo_origen"),
         "hoja",
         "fila",

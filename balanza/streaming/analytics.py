@@ -72,18 +72,12 @@ def events_per_minute(events: DataFrame) -> DataFrame:
     timed = events.filter(F.col("event_time").isNotNull())
     counts = timed.groupBy(utc_minute("event_time").alias("minuto")).agg(F.count(F.lit(1)).alias("n"))
     bounds = timed.agg(F.min(F.unix_seconds("event_time")).alias("a"), F.max(F.unix_seconds("event_time")).alias("b"))
-    spine = bounds.select(F.explode(F.sequence(F.floor(F.col("a") / 60), F.floor(F.col("b") / 60))).alias("m")).select(
-        F.timestamp_seconds(F.col("m") * 60).alias("minuto"))
+    days = bounds.select(F.explode(F.sequence(F.floor(F.col("a") / 86400), F.floor(F.col("b") / 86400))).alias("d"), "a", "b")
+    spine = (days.repartition("d").select(F.explode(F.sequence(F.col("d") * 1440, F.col("d") * 1440 + 1439)).alias("m"), "a", "b")
+             .where("m >= floor(a / 60) AND m <= floor(b / 60)").select(F.timestamp_seconds(F.col("m") * 60).alias("minuto")))
     return spine.join(counts, "minuto", "left").select("minuto", F.coalesce("n", F.lit(0)).cast("long").alias("n"))
 
 
-def windowed_counts(events: DataFrame, size: str = "10 seconds") -> DataFrame:
-    """Tumbling event-time windows aligned to the epoch, with the number of events in each."""
-    g = events.filter(F.col("event_time").isNotNull()).groupBy(F.window("event_time", size).alias("w")).count()
-    return g.select(F.col("w.start").alias("inicio_ventana"), F.col("w.end").alias("fin_ventana"),
-                    F.col("count").cast("long").alias("n"))
-
-
 def windowed_latency(events: DataFrame, size: str = "1 minute", p: float = 0.95, accuracy: int = 10000) -> DataFrame:
     """Latency percentile per tumbling event-time window, with the exact count."""
     lat = valid_events(events).filter(F.col("event_time").isNotNull() & F.col("latencia_ingesta_ms").isNotNull())
@@ -123,8 +117,3 @@ def place_search(events: DataFrame, query: str) -> DataFrame:
     hit = F.arrays_overlap(tokens, F.array(*[F.lit(t) for t in wanted]).cast("array<string>")) if wanted else F.lit(False)
     return (valid_events(events).filter(F.coalesce(hit, F.lit(False)))
             .select("path", "offset", "shipped_at", "id_tx", "provincia", "canton"))
-
-
-def daily_counts(events: DataFrame) -> DataFrame:
-    return (events.filter(F.col("event_time").isNotNull()).groupBy(utc_day("event_time").alias("dia"))
-            .agg(F.count(F.lit(1)).alias("n_events")))

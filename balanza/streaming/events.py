@@ -2,7 +2,7 @@
 
 A shipped line is valid when it is a JSON object with a non-empty ``id_tx``. Invalid lines stay in
 the event table with their raw text and the tag ``_json_invalido``. Valid lines are timed
-(ISO-8601, no offset means UTC), measured for ingest latency against the shipping time, enriched
+(ISO-8601, no offset means Guayaquil time), measured for ingest latency against the shipping time, enriched
 from the bank dictionary (a miss gives ``NO_DEFINIDO`` and the tag ``sin_catalogo``), alerted at
 3000 or more and tagged. All of it is native Column work plus one join to a small dictionary.
 """
@@ -59,9 +59,8 @@ def _field(name: str) -> Column:
     return F.when(F.col("valido"), F.col(f"_j.{name}"))
 
 
-def enrich(parsed: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Events in the event-table shape from parsed lines and the bank dictionary
-    ``(cod_entidad, grupo_tamanio, perfil_negocio)``."""
+def typed_fields(parsed: DataFrame) -> DataFrame:
+    """Parsed lines with their fields under the event table's names, the amount as a number and the event time."""
     base = parsed.select(
         "path", "offset", "shipped_at", "line", "valido",
         _field("id_tx").alias("id_tx"), _field("ts").alias("ts_origen"),
@@ -70,7 +69,13 @@ def enrich(parsed: DataFrame, lookup: DataFrame) -> DataFrame:
         _field("provincia").alias("provincia"), _field("canton").alias("canton"),
         F.when(_field("monto").rlike(_NUMBER), _field("monto").try_cast("double")).alias("monto"), _field("moneda").alias("moneda"),
         _field("estado").alias("estado"), _field("id_cliente").alias("id_cliente"))
-    base = base.withColumn("event_time", iso_instant("ts_origen"))
+    return base.withColumn("event_time", iso_instant("ts_origen"))
+
+
+def enrich(parsed: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Events in the event-table shape from parsed lines and the bank dictionary
+    ``(cod_entidad, grupo_tamanio, perfil_negocio)``."""
+    base = typed_fields(parsed)
     dictionary = lookup.select(F.col("cod_entidad").alias("_lk"), F.col("grupo_tamanio").alias("_g"),
                                F.col("perfil_negocio").alias("_p"), F.lit(True).alias("_hit"))
     joined = base.join(dictionary, base["cod_entidad"] == dictionary["_lk"], "left")
@@ -86,7 +91,7 @@ def enrich(parsed: DataFrame, lookup: DataFrame) -> DataFrame:
         F.when(valid, F.coalesce("_g", F.lit(UNKNOWN_CLASS))).alias("grupo_tamanio"),
         F.when(valid, F.coalesce("_p", F.lit(UNKNOWN_CLASS))).alias("perfil_negocio"),
         F.when(valid & (F.col("monto") >= ALERT_THRESHOLD), F.lit("MONTO_ALTO")).alias("alerta"),
-        millis_between("event_time", "shipped_at").try_cast("int").alias("latencia_ingesta_ms"),
+        millis_between("event_time", "shipped_at").alias("latencia_ingesta_ms"),
         tags.alias("tags"),
         F.when(~valid, F.col("line")).alias("raw_line"))
 

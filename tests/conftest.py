@@ -5,7 +5,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-INPUTS = ("deposit_rows", "loan_rows", "sheet_rows", "tx_lines", "audit_runs", "bank_lookup")
+INPUTS = ("deposit_rows", "loan_rows", "sheet_rows", "tx_lines", "audit_runs", "bank_lookup", "deposit_staged")
 
 
 def data_root() -> str:

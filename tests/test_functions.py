@@ -104,7 +104,7 @@ def test_event_times(spark):
     rows = df.select(F.unix_millis(instant).alias("ms"), rule.alias("r"), F.unix_millis(iso_instant("x")).alias("iso")).collect()
     assert [r["r"] for r in rows] == ["iso", "local_iso", "local_dmy", None]
     assert rows[1]["ms"] == rows[2]["ms"] == 1777647600000  # 10:00 at UTC-5 is 15:00 UTC
-    assert rows[1]["iso"] == 1777629600000  # without an offset the ingest reads UTC
+    assert rows[1]["iso"] == 1777647600000  # without an offset the ingest reads Guayaquil time
     assert rows[2]["iso"] is None and rows[3]["iso"] is None
 
 
@@ -134,7 +134,7 @@ def test_row_delinquency_counts_null_parts_as_zero(spark):
 
 
 def test_event_times_in_all_iso_forms(spark):
-    forms = ["2026-05-01T12:00Z", "2026-05-01T12:00:00+00", "2026-05-01 07:00:00,000-0500", "2026-05-01T12:00:00.000Z", "2026-05-01T12:00"]
+    forms = ["2026-05-01T12:00Z", "2026-05-01T12:00:00+00", "2026-05-01 07:00:00,000-0500", "2026-05-01T12:00:00.000Z", "2026-05-01T07:00"]
     df = spark.createDataFrame([(x,) for x in forms], "t string").select(F.unix_seconds(iso_instant("t")))
     assert {r[0] for r in df.collect()} == {1777636800}
 

@@ -2,6 +2,8 @@
 
 import uuid
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from balanza.plans import jobs, loads
@@ -70,24 +72,66 @@ def test_load_audit_adds_up(spark, tiny):
     assert all(r["filas_leidas"] == r["filas_escritas"] + r["filas_rechazadas"] for r in rows)
 
 
-def test_enrichment_snapshot_fails_when_empty(spark, scratch):
-    from balanza.operators.dimensions import current_snapshot
-    empty = spark.createDataFrame([], "cod_entidad string, grupo_tamanio string, perfil_negocio string, es_vigente boolean")
-    assert current_snapshot(empty).isEmpty()
-
-
-def test_serial_key_is_dense_and_unique(spark, tiny, scratch):
-    from balanza.operators.facts import with_serial_key
-    df = spark.range(0, 1000, 1, 7).withColumn("v", F.col("id") % 13)
-    keyed = with_serial_key(df, "sk")
-    keys = sorted(r["sk"] for r in keyed.collect())
-    assert keys == list(range(1, 1001))
-    path = f"{scratch}/serial-{uuid.uuid4().hex[:8]}"
-    df.write.parquet(path)
-    scan = spark.read.parquet(path)
-    once = {r["id"]: r["sk"] for r in with_serial_key(scan, "sk", fixed_partitions=True).collect()}
-    again = {r["id"]: r["sk"] for r in with_serial_key(scan, "sk", fixed_partitions=True).collect()}
-    assert once == again and sorted(once.values()) == list(range(1, 1001))
+def test_an_empty_dictionary_leaves_the_published_one(spark, scratch, tiny):
+    from balanza.plans.jobs import enrichment_snapshot
+    dictionary, inputs = f"{scratch}/dict-{uuid.uuid4().hex[:8]}", f"{scratch}/none-{uuid.uuid4().hex[:8]}"
+    before = enrichment_snapshot(spark, tiny, dictionary).count()
+    for name in ("deposit_rows", "loan_rows", "sheet_rows"):
+        read_table(spark, tiny, name).limit(0).write.parquet(f"{inputs}/{name}.parquet")
+    with pytest.raises(RuntimeError):
+        enrichment_snapshot(spark, inputs, dictionary)
+    assert spark.read.parquet(dictionary).count() == before > 0
+
+
+def test_stable_key_is_dense_and_does_not_depend_on_the_order_of_rows(spark):
+    from balanza.operators.facts import with_stable_key
+    df = spark.range(0, 1000, 1, 7).select((F.col("id") % 13).alias("v"), F.when(F.col("id") % 2 == 0, F.col("id")).alias("w"))
+    once = sorted((r["sk"], r["v"], r["w"] or -1) for r in with_stable_key(df, "sk").collect())
+    again = sorted((r["sk"], r["v"], r["w"] or -1) for r in with_stable_key(df.repartition(3, "w"), "sk").collect())
+    assert once == again and [k for k, _, _ in once] == list(range(1, 1001))
+
+
+def test_every_key_of_the_published_fact_names_one_dimension_row(spark, tiny, scratch):
+    root = f"{scratch}/star-{uuid.uuid4().hex[:8]}"
+    fact = loads.surrogate_key_fact(spark, tiny, root)
+    cube = jobs.star_cube(spark, tiny)
+    assert fact.count() == cube.count() == fact.select("saldo_sk").distinct().count()
+    for key, name in (("tiempo_sk", "dim_tiempo"), ("entidad_sk", "dim_entidad"), ("geografia_sk", "dim_geografia"),
+                      ("producto_sk", "dim_producto"), ("tipo_operacion_sk", "dim_tipo_operacion"), ("fuente_sk", "dim_fuente_datos")):
+        dim = spark.read.parquet(f"{root}/{name}").select(key)
+        assert dim.count() == dim.distinct().count() and fact.join(dim, key).count() == fact.count()
+    banks = spark.read.parquet(f"{root}/dim_entidad").select("entidad_sk", "cod_entidad")
+    sums = {tuple(r) for r in fact.join(banks, "entidad_sk").groupBy("cod_entidad").agg(F.sum("saldo_total")).collect()}
+    assert sums == {tuple(r) for r in cube.groupBy("cod_entidad").agg(F.sum("saldo_total")).collect()}
+
+
+def test_audit_log_keeps_earlier_runs(spark, tiny, scratch):
+    log = f"{scratch}/log-{uuid.uuid4().hex[:8]}"
+    given = read_table(spark, tiny, "audit_runs").count()
+    first = {tuple(r) for r in loads.etl_audit_log(spark, tiny, log).collect()}
+    second = {tuple(r) for r in loads.etl_audit_log(spark, tiny, log).collect()}
+    assert (len(first), len(second)) == (given + 4, given + 8) and first < second
+    load = max(r for r in first if r[1] == "02_carga_dw" and r[2] == "4 FUENTES")
+    assert load[3] == load[4] + load[5] and load[4] == jobs.fact_balances_load(spark, tiny).count()
+
+
+def test_verification_reports_a_lost_row(spark, tiny):
+    from balanza.plans.reports import verify_ingest
+    money = "saldo_total decimal(20,2)"
+    deposits = spark.createDataFrame([(5,), (7,), (None,)], "v int").select(F.col("v").cast("decimal(20,2)").alias("saldo_total"))
+    loans = spark.createDataFrame([(3,), (3,)], "v int").select(F.col("v").cast("decimal(20,2)").alias("total_saldo"))
+    events = jobs.events(spark, tiny)
+
+    def states(fact, copies, kept_events):
+        documents = loans.limit(1).withColumn("n_copies", F.lit(copies))
+        found = verify_ingest(deposits, fact, deposits.where("saldo_total IS NULL"), loans, documents, events, kept_events)
+        return {r["control"] for r in found.collect() if r["estado"] != "OK"} - {"eventos_enriquecidos"}
+
+    whole = deposits.where("saldo_total IS NOT NULL")
+    assert states(whole, 2, events) == set()
+    assert states(whole.where("saldo_total > 5"), 1, events.where("offset > 0")) == {
+        "captaciones_filas", "captaciones_saldo", "cartera_csv_filas", "cartera_csv_saldo", "transacciones_filas"}
+    assert states(spark.createDataFrame([], money), 2, events) == {"captaciones_filas", "captaciones_saldo"}
 
 
 def test_follow_sees_rows_arriving_between_polls(spark, scratch, tiny):
