@@ -17,11 +17,16 @@ from balanza.llm.common import texts
 #: Windows balanced against each other at a time; bounds the tokens that a task holds.
 GROUP = 64
 #: Encoded words remembered per Python worker; the memory is cleared when full, which costs time only.
-REMEMBERED = 700_000
+REMEMBERED = 1_500_000
 
 _ENCODERS: dict[int, WordEncoder] = {}
 
 
+def _is_plain(word: str) -> bool:
+    """True for a word of Latin letters only."""
+    return word.isalpha() and (word.isascii() or max(word) < "\u0250")
+
+
 class WordEncoder:
     """Encodes texts with a tokenizer that drops white space, remembering each word's ids."""
 
@@ -37,7 +42,7 @@ class WordEncoder:
     def parts(word: str) -> tuple[str, ...]:
         """What can be encoded apart: a plain word, in lower case, and the sign that closes it."""
         stem, sign = (word[:-1], word[-1:]) if word[-1:] in (".", ",", ";", ":") else (word, "")
-        if not stem.isalpha() or max(stem) >= "\u0250":
+        if not _is_plain(stem):
             return (word,)
         stem = stem.lower() if stem.isascii() else stem
         return (stem, sign) if sign else (stem,)
@@ -48,10 +53,10 @@ class WordEncoder:
         if len(known) > REMEMBERED:
             known.clear()
         words = [None if any(m in t for m in self.marks) else t.replace("\n", " ").split(" ") for t in batch]
-        new = {w for ws in words if ws is not None for w in ws if w not in known}
+        new = [w for w in set().union(*filter(None, words)) if w not in known]
         parts = {w: self.parts(w) for w in new}
         unseen = {p for ps in parts.values() for p in ps if p not in known}
-        plain = [p for p in unseen if p.isalpha() and max(p) < "\u0250"]
+        plain = [p for p in unseen if _is_plain(p)]
         if plain:  # one call for all: each plain word stays a word of its own
             joint = self.tokenizer.encode(" ".join(plain), add_special_tokens=False)
             ids, cuts = np.array(joint.ids, "<u4"), np.searchsorted(joint.word_ids, np.arange(len(plain) + 1))
