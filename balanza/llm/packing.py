@@ -23,8 +23,8 @@ _ENCODERS: dict[int, WordEncoder] = {}
 
 
 def _is_plain(word: str) -> bool:
-    """True for a word of Latin letters only."""
-    return word.isalpha() and (word.isascii() or max(word) < "\u0250")
+    """True for a word of Latin letters only, also in lower case: that of U+0130 holds a combining mark."""
+    return word.isalpha() and (word.isascii() or (max(word) < "\u0250" and word.lower().isalpha()))
 
 
 class WordEncoder:
@@ -59,9 +59,13 @@ class WordEncoder:
         plain = [p for p in unseen if _is_plain(p)]
         if plain:  # one call for all: each plain word stays a word of its own
             joint = self.tokenizer.encode(" ".join(plain), add_special_tokens=False)
-            ids, cuts = np.array(joint.ids, "<u4"), np.searchsorted(joint.word_ids, np.arange(len(plain) + 1))
-            for w, x, y in zip(plain, cuts.tolist(), cuts[1:].tolist(), strict=False):
-                known[w] = ids[x:y].tobytes()
+            places = np.array(joint.word_ids)
+            if len(np.unique(places)) == len(plain) == places[-1] + 1:
+                ids, cuts = np.array(joint.ids, "<u4"), np.searchsorted(places, np.arange(len(plain) + 1))
+                for w, x, y in zip(plain, cuts.tolist(), cuts[1:].tolist(), strict=False):
+                    known[w] = ids[x:y].tobytes()
+            else:  # the tokenizer splits words of letters: each is encoded alone
+                plain = []
         others = list(unseen.difference(plain))
         for w, e in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
             known[w] = np.array(e.ids, "<u4").tobytes()

@@ -13,7 +13,7 @@ from balanza.llm.contamination import build_index, find_contamination, near_matc
 from balanza.llm.language import identify_languages
 from balanza.llm.lines import remove_repeated_lines
 from balanza.llm.neighbours import hilbert_keys, nearest
-from balanza.llm.packing import balance, pack
+from balanza.llm.packing import WordEncoder, balance, pack
 from balanza.llm.passages import remove_repeated_passages
 from balanza.llm.quality import score_quality
 from balanza.llm.similar import similar_documents
@@ -199,6 +199,19 @@ def test_packing(docs, rows, none):
     assert pack(none, path).count() == 0
 
 
+@pytest.mark.parametrize("splits", [False, True])
+def test_words_that_the_tokenizer_splits(splits):
+    from tokenizers import Regex, Tokenizer, pre_tokenizers
+
+    right = Tokenizer.from_file(vocabulary("word_bpe_49k.json"))
+    if splits:  # a vocabulary that splits words of plain letters too
+        right.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.Split(Regex("q"), "isolated"), right.pre_tokenizer])
+    encoder = WordEncoder(right.to_str())
+    for batch in (["from İstanbul to İZMİR, by quiet roads", "many other words follow"], ["other roads to İstanbul follow many words"]):
+        for text, ids in zip(batch, encoder.encode(batch), strict=True):
+            assert np.frombuffer(ids, "<u4").tolist() == right.encode(text, add_special_tokens=False).ids
+
+
 def test_balance():
     sizes = np.random.default_rng(3).integers(1, 500, 400).tolist()
     sums = np.bincount(balance(sizes, 16), sizes, 16)
