@@ -81,11 +81,9 @@ def _blocks(column: pa.Array, most: int = 1 << 21):
         yield run
 
 
-def learn_languages(docs: DataFrame, id_col: str, text_col: str, lang_col: str, sample: int) -> tuple[list[str], np.ndarray]:
-    """Language names and their prototypes: the sums of the unit profiles of known documents."""
+def learn_languages(docs: DataFrame, id_col: str, text_col: str, lang_col: str) -> tuple[list[str], np.ndarray]:
+    """Language names and their prototypes: the sums of the unit profiles of all known documents."""
     known = docs.where(F.col(lang_col).isNotNull() & ~F.coalesce(held_out(id_col), F.lit(True)))
-    share = min(1.0, sample / max(1, known.count()))
-    known = known.where(F.pmod(F.xxhash64(id_col), F.lit(1_000_003)) < share * 1_000_003)
 
     def summed(batches):
         sums: dict[str, np.ndarray] = {}
@@ -107,16 +105,16 @@ def learn_languages(docs: DataFrame, id_col: str, text_col: str, lang_col: str,
     return [r.lang for r in rows], prototypes / np.maximum(np.linalg.norm(prototypes, axis=1, keepdims=True), 1e-9)
 
 
-def identify_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-                       sample: int = 20_000) -> DataFrame:
+def identify_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                       lang_col: str = "lang") -> DataFrame:
     """Predict each document's language from its text alone.
 
-    Prototypes are learnt from about ``sample`` documents with a known language, chosen by a hash
-    of the id, never from the held-out quarter. Returns id, ``held_out``, ``lang_pred`` (the
+    Prototypes are learnt from every document with a known language, so that rare languages count
+    too, but never from the held-out quarter. Returns id, ``held_out``, ``lang_pred`` (the
     prototype with the largest cosine; ``und`` for texts that are null or have no letter, and for
     all texts when no language is known) and ``score``, the cosine, at least 0 (0 for ``und``).
     """
-    names, prototypes = learn_languages(docs, id_col, text_col, lang_col, sample)
+    names, prototypes = learn_languages(docs, id_col, text_col, lang_col)
     kind = docs.schema[id_col].dataType.simpleString()
 
     def predicted(batches):

@@ -240,6 +240,14 @@ def test_languages(spark, docs, none):
     assert identify_languages(none).count() == 0
 
 
+def test_rare_language_among_many_documents(spark):
+    many = spark.range(80_000).selectExpr("id AS doc_id", "IF(id % 2 = 0, 'the thing with where', 'qué año los llamar') AS text",
+                                          "IF(id % 2 = 0, 'en', 'es') AS lang")
+    rare = [(i, "mikä yö hyvää päivää", "fi" if i < 100_003 else None) for i in range(100_000, 100_006)]
+    docs = many.union(spark.createDataFrame(rare, "doc_id long, text string, lang string"))
+    assert {r.lang_pred for r in identify_languages(docs).where("doc_id >= 100000").collect()} == {"fi"}
+
+
 def test_hilbert_keys():
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3, indexing="ij"), -1).reshape(-1, 3)
     path = cells[np.argsort(hilbert_keys(cells, 3))]
