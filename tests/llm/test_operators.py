@@ -8,6 +8,7 @@ import zlib
 import numpy as np
 import pytest
 
+from balanza.llm import neighbours
 from balanza.llm.components import connected
 from balanza.llm.contamination import build_index, find_contamination, near_matches, phrases_of
 from balanza.llm.language import identify_languages
@@ -270,3 +271,16 @@ def test_nearest(spark):
         hits += len({*[i for i in np.lexsort((np.arange(1500), -score)) if i != q][:5]} & {*found})
     assert hits >= 0.9 * 5 * len(got)
     assert nearest(table.limit(0)).count() == 0
+
+
+def test_nearest_in_large_tables(spark, monkeypatch):
+    """Isotropic vectors, the hardest case, cut into so many runs that a query sees the least share of each curve."""
+    monkeypatch.setattr(neighbours, "RUN", 64)
+    vectors = np.random.default_rng(6).normal(size=(20_000, 64))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = {}
+    for r in nearest(table, every=100).collect():
+        got.setdefault(r.query_id, set()).add(r.vec_id)
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    hits = sum(len(found & {*np.argsort(-(units @ units[q]))[1:6].tolist()}) for q, found in got.items())
+    assert len(got) == 200 and hits >= 0.9 * 5 * len(got)
