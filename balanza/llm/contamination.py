@@ -118,15 +118,17 @@ def near_matches(postings: DataFrame, phrases: DataFrame, slack: int) -> DataFra
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, id_col: str = "doc_id", text_col: str = "text",
-                       item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
+                       item_col: str = "item_id", item_text_col: str = "text", short_items: bool = True) -> DataFrame:
     """Which words of each document stand in benchmark passages of ``window`` words, and of which items.
 
     Returns id, ``n_words``, ``n_hit``, ``n_items``, ``items_sha256`` (of the item ids, sorted as
     strings and joined by commas), ``contaminated`` and ``items``. Case matters for other letters
     than A to Z only. Null or empty documents have no words, null or empty items no passages. Words of
     a passage whose item has no id are hit, but name no item. Each row is a document of its own.
+    An item of fewer than ``window`` words is one passage, or none without ``short_items``.
     """
-    phrases = stored(phrases_of(benchmark, window, item_col, item_text_col), "phrases")
+    phrases = phrases_of(benchmark, window, item_col, item_text_col)
+    phrases = stored(phrases if short_items else phrases.where(F.size("terms") == window), "phrases")
     index = build_index(docs, phrases, id_col, text_col)
     postings = index.where("size(terms) > 0").select("row", F.explode(F.arrays_zip("terms", "places")).alias("p")).select(
         "row", F.col("p.terms").alias("term"), F.col("p.places").alias("place"))

@@ -20,6 +20,7 @@ from balanza.llm.quality import score_quality
 from balanza.llm.similar import similar_documents
 from balanza.llm.suffixes import multikey_order, remove_repeated_strings
 from balanza.llm.token_count import count_tokens
+from corpus_pipeline import drop_benchmark_passages
 
 SCHEMA = "doc_id long, text string, lang string, doc string, keys string"
 ODD = [None, "", " \n\t ", "ñ", "one two", "x " * 3000, "a\x00b <|endoftext|> c  d \n e", "word" * 2000]
@@ -159,6 +160,13 @@ def test_contamination(spark, docs, rows, none):
     assert not any(r.contaminated for r in find_contamination(docs, benchmark.limit(0)).collect())
 
 
+def test_short_benchmark_items_drop_no_documents(spark, scratch):
+    passage = "which river runs through the old capital of this country today"
+    spark.createDataFrame([("a", "Paris"), ("b", passage)], "item_id string, text string").write.parquet(f"{scratch}/short/benchmark.parquet")
+    made = spark.createDataFrame([(1, "a spring in Paris"), (2, f"asked {passage} again"), (3, "nothing")], "doc_id long, text string")
+    assert {r.doc_id for r in drop_benchmark_passages(spark, made, f"{scratch}/short").collect()} == {1, 3}
+
+
 def test_near_matches(spark):
     docs = spark.createDataFrame([(1, "red x green blue"), (2, "blue red green"), (3, "red x x x green x blue")], "doc_id long, text string")
     phrases = phrases_of(spark.createDataFrame([("a", "red green blue")], "item_id string, text string"), 10, "item_id", "text")
