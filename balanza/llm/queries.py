@@ -84,3 +84,24 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     from balanza.llm.neighbours import nearest
 
     return nearest(table(spark, folder, "embeddings"), k=5, every=50)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the four main directions, whitened."""
+    from balanza.llm.whitening import whiten
+
+    return whiten(table(spark, folder, "embeddings"), components=4)
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's cluster among forty, after five rounds."""
+    from balanza.llm.clusters import cluster
+
+    return cluster(table(spark, folder, "embeddings"), k=40, rounds=5).drop("centroid")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document, learnt from the labelled ones."""
+    from balanza.llm.toxicity import score_toxicity
+
+    return score_toxicity(table(spark, folder, "documents"), table(spark, folder, "labels"))
