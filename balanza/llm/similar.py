@@ -14,8 +14,10 @@ from balanza.llm.hashing import mixed, word_rolling, words
 
 #: N-grams that come last in the global order, because many documents hold them. The choice affects speed only.
 FREQUENT = 50_000
-#: Sets that one task compares with each other or with as many others.
-BLOCK = 2_000
+#: N-grams of the sets that one task compares with each other or with as many others.
+BLOCK = 1_000_000
+#: Sets of a large group that every one of its blocks is compared with first.
+LEADERS = 16
 
 
 def _sets(data: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -38,66 +40,102 @@ def _sets(data: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray, np
     return row[new], grams[new]
 
 
-def linked_sets(sets: list[np.ndarray], names: np.ndarray, percent: int, sides: np.ndarray | None = None) -> list[tuple[int, int]]:
+def linked_sets(sets: list[np.ndarray], names: np.ndarray, percent: int, sides: np.ndarray | None = None,
+                known: np.ndarray | None = None) -> list[tuple[int, int]]:
     """Pairs of names that connect all sets whose similarity is at least ``percent`` percent.
 
     The sets, ordered from rare to frequent items, are the paths of a prefix tree. The walk goes
     through the tree depth first and keeps, at every branch, how many items of the path each set
     holds; paths that begin alike share these sums. Sets that cannot reach the bound with what is
-    left of the path are dropped, and so are those already connected. With ``sides``, only sets of
-    different sides are compared.
+    left of the path are dropped, and so are those already connected, also by ``known``, a label per
+    set. With ``sides``, only sets of different sides are compared.
     """
+    count_of, total = len(sets), sum(map(len, sets))
+    if not total:
+        return []
     sizes = np.array([len(s) for s in sets])
-    owner = np.repeat(np.arange(len(sets)), sizes)
+    owner = np.repeat(np.arange(count_of), sizes)
     items, item, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    rank = np.argsort(np.argsort(count, kind="stable"), kind="stable")
+    rank = np.empty(len(items), np.int64)
+    rank[np.argsort(count, kind="stable")] = np.arange(len(items))
     common = count[item] > 1  # an item of one set adds to no overlap
-    holds = np.zeros((len(items), 1), np.uint8)
-    kept = np.flatnonzero(count > 1)
-    slot = np.full(len(items), -1)
-    slot[kept] = np.arange(len(kept))
-    holds = np.zeros((len(kept), len(sets)), np.uint8)
-    holds[slot[item[common]], owner[common]] = 1
-    order = np.lexsort((rank[item], owner))
-    order = order[common[order]]
-    bounds = np.searchsorted(owner[order], np.arange(len(sets) + 1))
-    paths = [rank[item[order[a:b]]] for a, b in zip(bounds, bounds[1:], strict=False)]
-    by_rank = np.empty(len(items), np.int64)
-    by_rank[rank] = slot
-    walk = sorted(range(len(sets)), key=lambda i: paths[i].astype(">i8").tobytes())
-    label, out = np.arange(len(sets)), []
-    stack = [(0, np.zeros(len(sets), np.int32))]
+    ranks, owner = rank[item[common]], owner[common]
+    order = np.lexsort((ranks, owner))
+    places, bounds = ranks[order], np.searchsorted(owner[order], np.arange(count_of + 1))
+    paths = [places[a:b] for a, b in zip(bounds, bounds[1:], strict=False)]
+    order = np.lexsort((owner, ranks))
+    holders, starts = owner[order], np.searchsorted(ranks[order], np.arange(len(items) + 1))
+    lengths = np.diff(starts)
+    marked = np.zeros(len(items), bool)
+
+    def held(part: np.ndarray) -> np.ndarray:
+        """How many items of a part of a path each set holds."""
+        n = lengths[part]
+        at = np.arange(n.sum()) + np.repeat(starts[part] - np.cumsum(n) + n, n)
+        return np.bincount(holders[at], minlength=count_of)
+
+    def shared(part: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+        """The same for chosen sets, by way of their items where these are fewer."""
+        n = bounds[chosen + 1] - bounds[chosen]
+        if n.sum() > lengths[part].sum():
+            return held(part)[chosen]
+        marked[part] = True
+        at = np.arange(n.sum()) + np.repeat(bounds[chosen] - np.cumsum(n) + n, n)
+        found = np.bincount(np.repeat(np.arange(len(chosen)), n)[marked[places[at]]], minlength=len(chosen))
+        marked[part] = False
+        return found
+
+    walk = sorted(range(count_of), key=lambda i: paths[i].astype(">i8").tobytes())
+    label = np.arange(count_of) if known is None else np.unique(known, return_inverse=True)[1]
+    out = []
+    stack = [(0, np.zeros(count_of, np.int64))]
     for place, i in enumerate(walk):
+        if (label == label[0]).all():
+            break
         path = paths[i]
         depth, overlap = stack[-1]
-        if place + 1 < len(walk):  # stop where the next path leaves this one, as its sums begin there
+        branch = 0
+        if place + 1 < count_of:  # stop where the next path leaves this one, as its sums begin there
             following = paths[walk[place + 1]]
             m = min(len(path), len(following))
             differ = np.flatnonzero(path[:m] != following[:m])
             branch = int(differ[0]) if len(differ) else m
             if branch > depth:
-                overlap = overlap + holds[by_rank[path[depth:branch]]].sum(0, dtype=np.int32)
+                overlap = overlap + held(path[depth:branch])
                 depth = branch
                 stack.append((depth, overlap))
-        else:
-            branch = 0
         need = -(-percent * (sizes[i] + sizes) // (100 + percent))
         alive = (overlap + np.minimum(len(path) - depth, sizes - overlap) >= need) & (label != label[i])
         if sides is not None:
             alive &= sides != sides[i]
         alive = np.flatnonzero(alive)
         if len(alive):
-            total = overlap[alive] + holds[by_rank[path[depth:]]][:, alive].sum(0, dtype=np.int32)
-            near = alive[total >= need[alive]]
-            if len(near):
-                groups = np.unique(np.r_[label[near], label[i]])
-                out += [(int(names[i]), int(names[near[np.flatnonzero(label[near] == g)[0]]])) for g in groups if g != label[i]]
-                label[np.isin(label, groups)] = groups[0]
+            near = alive[overlap[alive] + shared(path[depth:], alive) >= need[alive]]
+            for group in np.unique(label[near]):
+                out.append((int(names[i]), int(names[near[np.flatnonzero(label[near] == group)[0]]])))
+            label[np.isin(label, label[near])] = label[i]
         while len(stack) > 1 and stack[-1][0] > branch:
             stack.pop()
     return out
 
 
+def run_lengths(percent: int) -> list[tuple[int, float, float]]:
+    """How many neighbouring items two similar sets have in common at least: (length, above, up to).
+
+    In the order of all items, the few that only one of two similar sets holds cut the common ones
+    into runs. Larger sets have a longer run, which chance rarely gives to others. Sets of more than
+    ``above`` items share a run of ``length``; those of up to ``up to`` may have smaller partners,
+    for which the next entry holds.
+    """
+    share, found, partner = percent / 100, [], float("inf")
+    for k in sorted({max(1, int(0.6 * share / max(1 - share, 0.01))), 2, 1}, reverse=True):
+        left = share - (k - 1) * (1 - share) / share
+        if left > 0:
+            found.append((k, (k - 1) / left, partner))
+            partner = (k - 1) / left / share
+    return found
+
+
 def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document the size of its set of word n-grams and its component of similar documents.
 
@@ -107,9 +145,11 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, id_col: st
     texts have empty sets and no links. Rows that repeat an id stay rows of their own, with the
     smallest component of their texts; rows with a null id have no component.
 
-    Equal sets are joined first. Of two similar sets, ordered alike, some two neighbouring items
-    near the beginning are neighbours in both; documents that share such a pair form the groups in
-    which prefix trees are compared. Groups are cut into blocks, each two of which meet in a task.
+    Equal sets are joined first. Of two similar sets, ordered alike, some neighbouring items near the
+    beginning are neighbours in both (``run_lengths``); documents connected by such runs form the groups
+    in which prefix trees are compared. A large group is cut into blocks. Each block is first compared
+    within itself and with a few leaders of the group, which connects nearly all copies of a text. Only
+    sets that remain outside the group's largest component then meet all of its blocks.
     """
     text = ids_and_texts(docs, id_col, text_col)
 
@@ -140,6 +180,8 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, id_col: st
     equal = summary.where("doc IS NOT NULL AND size > 0").groupBy("size", "one", "two").agg(F.min("doc").alias("first"))
     firsts = equal.select(F.col("first").alias("doc")).distinct().hint("shuffle_hash")
 
+    runs = run_lengths(percent)
+
     def neighbours(batch):
         ids = np.asarray(batch.column(0))
         for a, b, data, offsets in byte_slices(batch.column(1)):
@@ -151,15 +193,22 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, id_col: st
             grams = grams[order]
             sizes = np.bincount(row, minlength=b - a)
             place = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            reach = 2 * (sizes * (100 - percent) // percent) + 2
-            pair = (row[1:] == row[:-1]) & (place[1:] < reach[row[1:]])
-            pair &= (sizes * (100 - percent) // percent > 0)[row[1:]]  # too small for any difference
-            yield mixed(grams[:-1][pair] * np.uint64(3) + mixed(grams[1:][pair])), ids[a + row[1:][pair]]
+            differ = sizes * (100 - percent) // percent  # items that a partner may lack
+            for k, above, up_to in runs:
+                sending = (differ > 0) & (sizes > above) & (sizes <= up_to)
+                m = max(len(row) - k + 1, 0)
+                first = np.flatnonzero(sending[row[:m]] & (row[:m] == row[k - 1:]) & (place[:m] <= (k * differ)[row[:m]]))
+                keys = mixed(grams[first] + np.uint64(k))
+                for i in range(1, k):
+                    keys = mixed(keys * np.uint64(3) + grams[first + i])
+                yield keys, ids[a + row[first]]
 
     groups = connected(shared_owners(text.join(firsts, "doc"), neighbours))
-    sizes = groups.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    placed = (groups.join(sizes, "root").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-              .select(F.col("node").alias("doc"), "root", "blocks", "block"))
+    members = groups.join(summary.select("doc", "size").groupBy("doc").agg(F.max("size").alias("size")), groups.node == F.col("doc"))
+    blocks = members.groupBy("root").agg(F.ceil(F.sum("size") / BLOCK).cast("int").alias("blocks"), F.count(F.lit(1)).alias("members"))
+    placed = stored(members.join(blocks, "root").select(
+        "doc", "size", "root", "blocks", F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int").alias("block"),
+        (F.pmod(F.xxhash64("doc", F.lit("leader")), F.col("members")) < LEADERS).alias("leader")), "similar-groups")
 
     def grams_of(batches):
         for batch in batches:
@@ -167,21 +216,40 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, id_col: st
                 row, grams = _sets(data, offsets, n)
                 cuts = np.searchsorted(row, np.arange(b - a + 1))
                 yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(c).slice(a, b - a) for c in (0, 2, 3, 4)),
+                    [*(batch.column(c).slice(a, b - a) for c in (0, 2, 3, 4, 5, 6)),
                      pa.array([grams[x:y].tobytes() for x, y in zip(cuts, cuts[1:], strict=False)], pa.binary())],
-                    ["doc", "root", "blocks", "block", "grams"])
+                    ["doc", "root", "x", "y", "side", "known", "grams"])
 
     def compare(table: pa.Table) -> pa.Table:
         sets = [np.frombuffer(x, np.uint64) for x in table["grams"].to_pylist()]
-        sides = np.asarray(table["block"]) if table["x"][0].as_py() != table["y"][0].as_py() else None
-        pairs = np.array(linked_sets(sets, np.asarray(table["doc"]), percent, sides), np.int64).reshape(-1, 2)
+        sides = np.asarray(table["side"])
+        pairs = np.array(linked_sets(sets, np.asarray(table["doc"]), percent, sides if sides.any() else None,
+                                     np.asarray(table["known"])), np.int64).reshape(-1, 2)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
-    sets = text.join(placed.hint("shuffle_hash"), "doc").mapInArrow(grams_of, "doc long, root long, blocks int, block int, grams binary")
-    meetings = (sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-                .withColumn("x", F.least("block", "other")).withColumn("y", F.greatest("block", "other")).drop("blocks", "other"))
-    links = meetings.groupBy("root", "x", "y").applyInArrow(compare, "a long, b long")
-    components = connected(links)
+    def links(meetings: DataFrame) -> DataFrame:
+        """``meetings`` says which documents meet where: doc, root, x, y, side, known."""
+        sets = text.join(meetings.hint("shuffle_hash"), "doc").mapInArrow(
+            grams_of, "doc long, root long, x int, y int, side int, known long, grams binary")
+        return sets.groupBy("root", "x", "y").applyInArrow(compare, "a long, b long")
+    def meeting(rows: DataFrame, x: str, y: str, side: int = 0, known: str = "doc") -> DataFrame:
+        return rows.select("doc", "root", F.col(x).alias("x"), F.col(y).alias("y"), F.lit(side).alias("side"), F.col(known).alias("known"))
+
+    large = placed.where("blocks > 1")
+    visiting = large.where("leader").withColumn("at", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).where("at <> block")
+    found = stored(links(meeting(placed, "block", "block").union(meeting(visiting, "at", "at"))), "similar-links")
+    components = connected(found)
+    state = large.join(components.select(F.col("node").alias("doc"), F.col("root").alias("known")), "doc", "left").withColumn(
+        "known", F.coalesce("known", "doc"))
+    largest = (state.groupBy("root", "known").agg(F.count(F.lit(1)).alias("n")).groupBy("root")
+               .agg(F.max_by("known", F.struct("n", "known")).alias("main")))
+    rest = state.join(largest, "root").where("known <> main").drop("main")
+    turns = rest.groupBy("root").agg(F.ceil(F.sum("size") / BLOCK).cast("int").alias("turns"))
+    if not turns.isEmpty():
+        rest = rest.join(turns, "root").withColumn("turn", F.pmod(F.xxhash64("doc"), F.col("turns")).cast("int")).withColumn(
+            "at", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        hosts = state.join(turns, "root").withColumn("turn", F.explode(F.sequence(F.lit(0), F.col("turns") - 1)))
+        components = connected(found.union(links(meeting(rest, "turn", "at", 1, "known").union(meeting(hosts, "turn", "block", 0, "known")))))
     roots = (equal.join(components, F.col("first") == F.col("node"), "left")
              .select("size", "one", "two", F.coalesce("root", "first").alias("root")))
     return (summary.join(roots, ["size", "one", "two"], "left")

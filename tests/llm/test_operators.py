@@ -292,3 +292,11 @@ def test_nearest_in_large_tables(spark, monkeypatch):
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     hits = sum(len(found & {*np.argsort(-(units @ units[q]))[1:6].tolist()}) for q, found in got.items())
     assert len(got) == 200 and hits >= 0.9 * 5 * len(got)
+
+
+def test_similar_documents_of_large_groups(docs, rows, monkeypatch):
+    """Groups cut into many blocks give the same components."""
+    whole = {tuple(r) for r in similar_documents(docs, 2, 60).collect()}
+    monkeypatch.setattr("balanza.llm.similar.BLOCK", 300)
+    monkeypatch.setattr("balanza.llm.similar.LEADERS", 1)
+    assert {tuple(r) for r in similar_documents(docs, 2, 60).collect()} == whole
