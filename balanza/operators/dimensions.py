@@ -104,26 +104,37 @@ def coverage(stats: DataFrame) -> DataFrame:
         band(n_prov, [4, 14], ["LOCAL", "REGIONAL", "NACIONAL"]).alias("cobertura_geo"))
 
 
-def bank_versions(rows: DataFrame, sizes: DataFrame, profiles: DataFrame, cover: DataFrame) -> DataFrame:
-    """Type 2 bank dimension.
+BANK_NAME = ["cod_entidad", "nombre_entidad", "nombre_comercial", "estado_entidad"]
+
+
+def name_starts(rows: DataFrame) -> DataFrame:
+    """First date on which each (trade name, status, cleaned raw name) of a bank is observed."""
+    return (rows.filter(_has_key() & F.col("fecha_corte").isNotNull() & F.col("entidad").isNotNull())
+            .groupBy(*BANK_NAME).agg(F.min("fecha_corte").alias("fecha_inicio_vig")))
+
+
+def version_intervals(starts: DataFrame) -> DataFrame:
+    """Numbered versions with their validity, from the first dates of a bank's names.
 
-    A version opens at the first date each (trade name, status, cleaned raw name) is observed.
     Within a bank, versions are numbered by start date, then name; a version ends the day before
     the next starts (an equal start gives an empty interval) and the last runs to 9999-12-31.
-    Size, profile and coverage are shared by all versions of a bank.
     """
-    starts = (rows.filter(_has_key() & F.col("fecha_corte").isNotNull() & F.col("entidad").isNotNull())
-              .groupBy("cod_entidad", "nombre_entidad", "nombre_comercial", "estado_entidad")
-              .agg(F.min("fecha_corte").alias("fecha_inicio_vig")))
     w = Window.partitionBy("cod_entidad").orderBy("fecha_inicio_vig", "nombre_entidad")
     nxt = F.lead("fecha_inicio_vig").over(w)
-    versions = starts.select(
+    return starts.select(
         "*",
         F.row_number().over(w).cast("smallint").alias("version"),
         F.coalesce(F.date_sub(nxt, 1), F.lit(END_OF_TIME).cast("date")).alias("fecha_fin_vig"),
         nxt.isNull().alias("es_vigente"))
+
+
+def bank_versions(rows: DataFrame, sizes: DataFrame, profiles: DataFrame, cover: DataFrame) -> DataFrame:
+    """Type 2 bank dimension: a version per first-seen name (``name_starts``, ``version_intervals``).
+
+    Size, profile and coverage are shared by all versions of a bank.
+    """
     attrs = sizes.select("cod_entidad", "grupo_tamanio").join(profiles, "cod_entidad").join(cover, "cod_entidad")
-    out = versions.join(attrs, "cod_entidad", "left")
+    out = version_intervals(name_starts(rows)).join(attrs, "cod_entidad", "left")
     return out.select(
         F.row_number().over(Window.orderBy("cod_entidad", "version")).cast("int").alias("entidad_sk"),
         "cod_entidad", "version", "nombre_entidad", "nombre_comercial", "estado_entidad",

@@ -1,20 +1,19 @@
 """Keyed document sets on Parquet: replace-by-id upserts without an in-place MERGE.
 
-Each commit writes a complete new version folder; the current version is the newest folder whose
-write completed (Spark's ``_SUCCESS`` marker), so a reader never sees a half-written set and a
-failed job leaves the previous version current. The
-merge is a left anti-join of the current set against the batch keys plus the batch itself: one
-shuffle on the key, no driver-side work.
+Documents lie in buckets by a hash of their key. An upsert reads and rewrites only the buckets that
+its documents fall into; all others keep their files. Within those, the merge is a left anti-join
+against the batch's keys plus the batch itself, with no driver-side work.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from balanza.sources import storage
+from balanza.session import run_dir
+from balanza.sources.parts import PartTable
 
 
 def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str] | None = None) -> DataFrame:
@@ -26,37 +25,36 @@ def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str] | Non
 
 
 class KeyedSet:
-    """A versioned, keyed Parquet table under ``root``."""
+    """A keyed Parquet table under ``root``. ``buckets`` counts for a new set; an old one keeps its own."""
 
-    def __init__(self, spark: SparkSession, root: str, key: Sequence[str]):
-        self.spark, self.root, self.key = spark, root.rstrip("/"), list(key)
+    def __init__(self, spark: SparkSession, root: str, key: Sequence[str], buckets: int = 16):
+        self.spark, self.key, self.buckets = spark, list(key), buckets
+        self.table = PartTable(spark, root)
 
     def current_version(self) -> int:
-        name = storage.latest_complete_version(self.spark, self.root)
-        return int(name[1:]) if name else 0
+        return self.table.version()
 
     def read(self) -> DataFrame | None:
-        v = self.current_version()
-        return self.spark.read.parquet(f"{self.root}/v{v:06d}") if v else None
+        return self.table.read()
 
-    def commit(self, df: DataFrame, partition_by: Sequence[str] | None = None) -> int:
-        v = self.current_version() + 1
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{self.root}/v{v:06d}")
-        return v
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self.key), F.lit(buckets)).cast("string")
 
     def upsert(self, batch: DataFrame, order: Sequence[str] | None = None) -> DataFrame:
         """Replace documents whose key appears in ``batch`` and add new ones; returns the new set."""
         latest = latest_per_key(batch, self.key, order)
-        current = self.read()
-        if current is None:
-            merged = latest
-        else:
-            kept = current.join(latest.select(*self.key), self.key, "left_anti")
-            merged = kept.unionByName(latest.select(*current.columns))
-        self.commit(merged)
+        if not self.current_version():
+            self.table.replace(latest, self._bucket(self.buckets), notes={"buckets": self.buckets})
+            return self.read()
+        bucket = self._bucket(self.table.notes()["buckets"])
+        staged = run_dir(self.spark, "upsert")  # the batch is needed twice: for its buckets and for the merge
+        latest.write.parquet(staged)
+        latest = self.spark.read.schema(latest.schema).parquet(staged)
+        touched = [r[0] for r in latest.select(bucket).distinct().collect()]
+        if touched:
+            current = self.table.read(touched)
+            kept = current.join(latest.select(*self.key), self.key, "left_anti").select(*current.columns)
+            self.table.replace(kept.unionByName(latest.select(*current.columns)), bucket, touched)
         return self.read()
 
 

@@ -150,12 +150,13 @@ def test_follow_sees_rows_arriving_between_polls(spark, scratch, tiny):
 
 def test_half_written_version_and_lost_mark_are_survived(spark, scratch):
     import os
+
     from balanza.sources import storage
     root = f"{scratch}/crash-{uuid.uuid4().hex[:8]}"
     ks = KeyedSet(spark, root, ["k"])
     ks.upsert(spark.createDataFrame([(1, "a")], "k int, v string"))
-    os.makedirs(f"{root}/v000002")  # a version folder whose write never completed
-    spark.createDataFrame([(9, "x")], "k int, v string").write.parquet(f"{root}/v000002/part")
+    bucket = next(iter(ks.table.parts()))  # the write of the next version never completed
+    spark.createDataFrame([(9, "x")], "k int, v string").write.parquet(f"{root}/data/000000002/_part={bucket}")
     assert ks.current_version() == 1
     assert sorted(map(tuple, ks.read().collect())) == [(1, "a")]
     ks.upsert(spark.createDataFrame([(2, "b")], "k int, v string"))
