@@ -67,6 +67,16 @@ def orphan_counts(candidates: DataFrame, calendar: DataFrame) -> DataFrame:
             .groupBy("naturaleza", "clave_faltante").agg(F.count(F.lit(1)).alias("n_filas")))
 
 
+def rejects_by_reason(rows: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Rows that don't reach the fact, per nature, source and reason (quality rule or missing key)."""
+    quality = rows.filter(F.col("motivo_rechazo").isNotNull()).select("naturaleza", "cod_fuente", F.col("motivo_rechazo").alias("motivo"))
+    missing = candidates.filter(F.col("falta_entidad") | F.col("falta_geografia") | F.col("falta_producto")).select(
+        "naturaleza", "cod_fuente",
+        F.when(F.col("falta_entidad"), F.lit("sin_version")).when(F.col("falta_geografia"), F.lit("sin_geografia"))
+        .otherwise(F.lit("sin_producto")).alias("motivo"))
+    return quality.unionByName(missing).groupBy("naturaleza", "cod_fuente", "motivo").agg(F.count(F.lit(1)).alias("filas"))
+
+
 def facts(candidates: DataFrame) -> DataFrame:
     """The monthly balance fact: candidates with every dimension key, in the fact's columns."""
     ok = ~(F.col("falta_entidad") | F.col("falta_geografia") | F.col("falta_producto"))
@@ -108,22 +118,26 @@ def with_dimensions(fact: DataFrame, calendar: DataFrame, versions: DataFrame, g
             .join(sources.select("fuente_sk", "cod_fuente", "fuente_tecnologia", "nombre_fuente"), "cod_fuente"))
 
 
-def with_stable_key(df: DataFrame, name: str) -> DataFrame:
-    """Number the rows from 1 in the order of all their columns, so that equal tables get equal keys.
+#: Equal rows that one task numbers.
+RUN = 1_000_000
+
+
+def with_row_key(df: DataFrame, name: str) -> DataFrame:
+    """Give every row a positive key that depends on its content alone.
 
-    The rows are range-partitioned and sorted, and a row's number is its place in its partition plus
-    the rows of all earlier partitions. Equal rows are kept apart by their place in the input, so a
-    row repeated very often still spreads over many tasks. Places are written down once, in the
-    shared checkpoint folder: a lost executor can't change them.
+    The key is a hash of all columns and of the row's number among its equals. So a reload gives
+    equal tables equal keys, and a new row changes no other row's key. Equal rows are counted before
+    the shuffle; a row repeated very often is one counted row until several tasks write it out
+    again. Two of a billion rows share a key by chance about once in 20 loads.
     """
-    from balanza.session import run_dir
-
-    path = f"{run_dir(df.sparkSession, 'ordered')}/rows"
-    tied = df.withColumn("_tie", F.monotonically_increasing_id())
-    (tied.orderBy(*df.columns, "_tie").drop("_tie").withColumn("_part", F.spark_partition_id())
-     .withColumn("_at", F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("long"), 33))
-     .write.parquet(path))
-    placed = df.sparkSession.read.parquet(path)
-    sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    before = sizes.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_before"))
-    return placed.join(before, "_part").withColumn(name, F.col("_before") + F.col("_at") + 1).select(*df.columns, name)
+    columns = df.columns
+    counted = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
+    few = counted.where(F.col("_n") <= RUN).withColumn("_run", F.lit(0).cast("long"))
+    many = (counted.where(F.col("_n") > RUN).withColumn("_run", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_n") - 1) / RUN))))
+            .repartition("_run", *columns))
+    first = F.col("_run") * RUN + 1
+    rows = few.unionByName(many).withColumn("_i", F.explode(F.sequence(first, F.least("_n", first + (RUN - 1)))))
+    # The hash skips nulls, so where they are has to count as well.
+    nulls = F.concat(*(F.when(F.col(c).isNull(), "0").otherwise("1") for c in columns))
+    key = F.xxhash64(nulls, "_i", *columns).bitwiseAND(F.lit(2**63 - 1))
+    return rows.select(*columns, F.greatest(key, F.lit(1).cast("long")).alias(name))

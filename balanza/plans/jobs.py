@@ -143,15 +143,16 @@ def product_dim(spark: SparkSession, folder: str) -> DataFrame:
 def enrichment_snapshot(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Publish the stream's enrichment dictionary from the current bank versions.
 
-    ``target`` is the folder that the ingest stream reads its dictionary from. Without any current
-    version the job fails, and a dictionary published there earlier stays as it was.
+    ``target`` is the folder that the ingest stream reads its dictionary from. Each dictionary is a
+    new version there: a running stream finishes its batch with the old one and takes the new one for
+    the next. Without any current bank version the job fails, and the published dictionary stays.
     """
     snap = dimensions.current_snapshot(_wh(spark, folder).versions)
     if snap.isEmpty():
         raise RuntimeError("no current bank version: the enrichment dictionary would be empty")
-    target = target or run_dir(spark, "enrichment_snapshot")
-    snap.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    version = storage.new_version(spark, target or run_dir(spark, "enrichment_snapshot"))
+    snap.coalesce(1).write.parquet(version)
+    return spark.read.parquet(version)
 
 
 def published_dictionary_enrichment(spark: SparkSession, folder: str) -> DataFrame:
@@ -188,11 +189,6 @@ def point_in_time_bank(spark: SparkSession, folder: str) -> DataFrame:
                       "nombre_comercial", "sin_version")
 
 
-def fact_balances_load(spark: SparkSession, folder: str) -> DataFrame:
-    """The monthly balance fact."""
-    return _wh(spark, folder).fact
-
-
 def orphan_split(spark: SparkSession, folder: str) -> DataFrame:
     """Fact candidates lacking a time, bank, place or product key, per nature and missing key."""
     return facts.orphan_counts(_wh(spark, folder).candidates, _wh(spark, folder).calendar)
@@ -457,15 +453,7 @@ def fact_rejects_by_reason(spark: SparkSession, folder: str) -> DataFrame:
 
     Together with the fact's row count this accounts for every input row: read = written + rejected.
     """
-    wh = _wh(spark, folder)
-    quality = (wh.rows.filter(F.col("motivo_rechazo").isNotNull())
-               .select("naturaleza", "cod_fuente", F.col("motivo_rechazo").alias("motivo")))
-    missing = wh.candidates.filter(F.col("falta_entidad") | F.col("falta_geografia") | F.col("falta_producto")).select(
-        "naturaleza", "cod_fuente",
-        F.when(F.col("falta_entidad"), F.lit("sin_version")).when(F.col("falta_geografia"), F.lit("sin_geografia"))
-        .otherwise(F.lit("sin_producto")).alias("motivo"))
-    return quality.unionByName(missing).groupBy("naturaleza", "cod_fuente", "motivo").agg(
-        F.count(F.lit(1)).alias("filas"))
+    return facts.rejects_by_reason(_wh(spark, folder).rows, _wh(spark, folder).candidates)
 
 
 def deposit_quality_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -160,7 +160,7 @@ class Warehouse:
     @property
     def keyed_fact(self) -> DataFrame:
         """The fact with integer keys into its dimensions and a key of its own; both survive a reload."""
-        return facts.with_stable_key(self.wide_fact.select(*facts.DIMENSION_KEYS, *facts.MEASURES), "saldo_sk").select(
+        return facts.with_row_key(self.wide_fact.select(*facts.DIMENSION_KEYS, *facts.MEASURES), "saldo_sk").select(
             "saldo_sk", *facts.DIMENSION_KEYS, *facts.MEASURES)
 
     def tables(self) -> dict[str, DataFrame]:
@@ -192,16 +192,18 @@ WAREHOUSE_INPUTS = ("deposit_rows", "loan_rows", "sheet_rows")
 
 
 def input_signature(spark: SparkSession, folder: str, names: tuple[str, ...] = WAREHOUSE_INPUTS) -> tuple:
-    """Size and modification time of each input table: one look at its file or folder, however many
-    files it holds (a folder's time changes when files are added, replaced or removed)."""
+    """What shows a change of each input table: its size and number of files at any depth, and the
+    times of the table and of the files or partition folders right under it."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     entries = []
     for name in names:
         path = jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
         fs = path.getFileSystem(conf)
-        st = fs.getFileStatus(path)
-        entries.append((str(st.getPath()), int(st.getLen()), int(st.getModificationTime())))
+        whole = fs.getContentSummary(path)
+        times = max((int(s.getModificationTime()) for s in fs.listStatus(path)), default=0)
+        entries.append((str(path), int(whole.getLength()), int(whole.getFileCount()),
+                        int(fs.getFileStatus(path).getModificationTime()), times))
     return tuple(entries)
 
 

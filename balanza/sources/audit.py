@@ -33,13 +33,13 @@ def audit_row(spark: SparkSession, proceso: str, fuente: str, objeto: str, read:
         [(proceso, fuente, objeto, read, written, rejected, estado, mensaje, started, ended)], AUDIT_SCHEMA)
 
 
-def append_audit(df: DataFrame, own: str) -> None:
-    """Append the few audit rows of one run to the shared log, or to ``own``; ids count on from the highest.
+def append_audit(df: DataFrame, own: str, log: str | None = None) -> None:
+    """Append the few audit rows of one run to ``log``: the shared one by default, or else ``own``.
 
-    Earlier rows are never rewritten. Jobs that share a log append one after the other.
+    Ids count on from the highest. Earlier rows are never rewritten. Jobs that share a log append one after the other.
     """
     spark = df.sparkSession
-    log = audit_log(spark, own)
+    log = log or audit_log(spark, own)
     known = spark.read.parquet(log) if storage.exists(spark, f"{log}/_SUCCESS") else None
     last = known.agg(F.max("id_ejecucion")).first()[0] if known is not None else None
     rows = spark.createDataFrame([(i, *r) for i, r in enumerate(df.collect(), (last or 0) + 1)], f"id_ejecucion long, {AUDIT_SCHEMA}")

@@ -72,6 +72,12 @@ def latest_complete_version(spark: SparkSession, root: str, prefix: str = "v") -
     return None
 
 
+def new_version(spark: SparkSession, root: str, prefix: str = "v") -> str:
+    """Folder for the next version under ``root``: after all others, half-written ones included."""
+    numbers = [int(n[len(prefix):]) for n in list_children(spark, root) if n.startswith(prefix) and n[len(prefix):].isdigit()]
+    return f"{root}/{prefix}{max(numbers, default=0) + 1:06d}"
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder that the calling job created in the same run."""
     fs, p = _fs(spark, path)

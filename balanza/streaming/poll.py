@@ -16,8 +16,9 @@ from balanza.functions.dates import seconds_between
 from balanza.sources import storage
 from balanza.sources.keyed import KeyedSet
 
-POLLED_COLUMNS = ["id_ejecucion", "proceso", "fuente", "objeto_destino", "filas_leidas", "filas_escritas",
-                  "filas_rechazadas", "estado", "estado_carga", "duracion_s", "inicio", "fin"]
+POLLED_SCHEMA = ("id_ejecucion long, proceso string, fuente string, objeto_destino string, filas_leidas long, filas_escritas long, "
+                 "filas_rechazadas long, estado string, estado_carga string, duracion_s double, inicio timestamp_ntz, fin timestamp_ntz")
+POLLED_COLUMNS = [c.split()[0] for c in POLLED_SCHEMA.split(", ")]
 
 
 def load_health(estado: Column, rejected: Column) -> Column:
@@ -88,7 +89,7 @@ class AuditLogPoller:
     def read(self) -> DataFrame:
         current = self.runs.read()
         if current is None:
-            return self.spark.createDataFrame([], ", ".join(f"{c} string" for c in POLLED_COLUMNS))
+            return self.spark.createDataFrame([], POLLED_SCHEMA)
         return current.select(*POLLED_COLUMNS)
 
 

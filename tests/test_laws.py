@@ -31,7 +31,7 @@ def test_case_and_whitespace_do_not_change_names_or_keys(spark, cases):
 
 
 def test_read_equals_written_plus_rejected(spark, odd):
-    fact = jobs.fact_balances_load(spark, odd).count()
+    fact = loads.fact_balances_load(spark, odd).count()
     rejected = jobs.fact_rejects_by_reason(spark, odd).agg(F.sum("filas")).first()[0] or 0
     from balanza.plans.warehouse import loaded_warehouse
     read = loaded_warehouse(spark, odd).rows.count()

@@ -1,16 +1,19 @@
 """Keyed upserts, audit polling, CSV round trips and the written warehouse."""
 
+import os
 import uuid
 
 import pytest
 
 from pyspark.sql import functions as F
 
+from balanza.operators import facts
 from balanza.plans import jobs, loads
 from balanza.plans.warehouse import Warehouse
 from balanza.sources.csv_io import read_loan_csv, write_loan_csv
 from balanza.sources.keyed import KeyedSet
 from balanza.sources.tables import read_table
+from balanza.streaming.ingest import LookupRefresher
 from balanza.streaming.poll import AuditLogPoller
 from tests.compare import assert_same_bag
 
@@ -67,7 +70,7 @@ def test_star_schema_load_writes_every_table(spark, tiny):
 def test_load_audit_adds_up(spark, tiny):
     rows = loads.load_audit_record(spark, tiny).collect()
     assert {r["cod_fuente"] for r in rows} == {"F1_POSTGRES", "F3_EXCEL", "F4_CSV"}
-    fact = jobs.fact_balances_load(spark, tiny)
+    fact = loads.fact_balances_load(spark, tiny)
     assert sum(r["filas_escritas"] for r in rows) == fact.count()
     assert all(r["filas_leidas"] == r["filas_escritas"] + r["filas_rechazadas"] for r in rows)
 
@@ -80,30 +83,75 @@ def test_an_empty_dictionary_leaves_the_published_one(spark, scratch, tiny):
         read_table(spark, tiny, name).limit(0).write.parquet(f"{inputs}/{name}.parquet")
     with pytest.raises(RuntimeError):
         enrichment_snapshot(spark, inputs, dictionary)
-    assert spark.read.parquet(dictionary).count() == before > 0
+    assert LookupRefresher(spark, dictionary).get().count() == before > 0
 
 
-def test_stable_key_is_dense_and_does_not_depend_on_the_order_of_rows(spark):
-    from balanza.operators.facts import with_stable_key
-    df = spark.range(0, 1000, 1, 7).select((F.col("id") % 13).alias("v"), F.when(F.col("id") % 2 == 0, F.col("id")).alias("w"))
-    once = sorted((r["sk"], r["v"], r["w"] or -1) for r in with_stable_key(df, "sk").collect())
-    again = sorted((r["sk"], r["v"], r["w"] or -1) for r in with_stable_key(df.repartition(3, "w"), "sk").collect())
-    assert once == again and [k for k, _, _ in once] == list(range(1, 1001))
+def test_a_new_row_changes_the_keys_of_no_other_row(spark, monkeypatch):
+    monkeypatch.setattr(facts, "RUN", 7)
+    df = spark.range(0, 1000, 1, 7).select((F.col("id") % 13).alias("v"), F.when(F.col("id") % 2 == 0, F.col("id") % 5).alias("w"))
+    once = sorted(map(str, facts.with_row_key(df, "sk").collect()))
+    more = df.repartition(3).union(spark.createDataFrame([(1, None), (None, 1)], "v long, w long"))
+    again = facts.with_row_key(more, "sk").collect()
+    assert set(once) < set(map(str, again)) and len(again) == 1002 == len({r.sk for r in again}) and min(r.sk for r in again) > 0
+
+
+def all_keys_fit(tables, rows):
+    fact = tables["fact_saldos_financieros"]
+    assert fact.count() == rows == fact.select("saldo_sk").distinct().count()
+    for key, name in (("tiempo_sk", "dim_tiempo"), ("entidad_sk", "dim_entidad"), ("geografia_sk", "dim_geografia"),
+                      ("producto_sk", "dim_producto"), ("tipo_operacion_sk", "dim_tipo_operacion"), ("fuente_sk", "dim_fuente_datos")):
+        dim = tables[name].select(key)
+        assert dim.count() == dim.distinct().count() and fact.join(dim, key).count() == rows
 
 
 def test_every_key_of_the_published_fact_names_one_dimension_row(spark, tiny, scratch):
-    root = f"{scratch}/star-{uuid.uuid4().hex[:8]}"
+    root, inputs = f"{scratch}/star-{uuid.uuid4().hex[:8]}", f"{scratch}/in-{uuid.uuid4().hex[:8]}"
     fact = loads.surrogate_key_fact(spark, tiny, root)
     cube = jobs.star_cube(spark, tiny)
-    assert fact.count() == cube.count() == fact.select("saldo_sk").distinct().count()
-    for key, name in (("tiempo_sk", "dim_tiempo"), ("entidad_sk", "dim_entidad"), ("geografia_sk", "dim_geografia"),
-                      ("producto_sk", "dim_producto"), ("tipo_operacion_sk", "dim_tipo_operacion"), ("fuente_sk", "dim_fuente_datos")):
-        dim = spark.read.parquet(f"{root}/{name}").select(key)
-        assert dim.count() == dim.distinct().count() and fact.join(dim, key).count() == fact.count()
-    banks = spark.read.parquet(f"{root}/dim_entidad").select("entidad_sk", "cod_entidad")
-    sums = {tuple(r) for r in fact.join(banks, "entidad_sk").groupBy("cod_entidad").agg(F.sum("saldo_total")).collect()}
+    tables = loads.read_warehouse(spark, root)
+    all_keys_fit(tables, cube.count())
+    sums = {tuple(r) for r in fact.join(tables["dim_entidad"], "entidad_sk").groupBy("cod_entidad").agg(F.sum("saldo_total")).collect()}
     assert sums == {tuple(r) for r in cube.groupBy("cod_entidad").agg(F.sum("saldo_total")).collect()}
 
+    # New banks, published to the same place: a version of its own, with keys that fit.
+    deposits = read_table(spark, tiny, "deposit_rows")
+    deposits.withColumn("entidad", F.concat(F.lit("BANCO NUEVO "), F.col("id_registro") % 40)).limit(300).write.parquet(f"{inputs}/deposit_rows.parquet")
+    for name in ("loan_rows", "sheet_rows"):
+        read_table(spark, tiny, name).write.parquet(f"{inputs}/{name}.parquet")
+    loads.surrogate_key_fact(spark, inputs, root)
+    all_keys_fit(loads.read_warehouse(spark, root), jobs.star_cube(spark, inputs).count())
+    all_keys_fit(tables, cube.count())  # a reader of the first version goes on
+
+
+def test_all_jobs_write_to_the_log_that_the_session_names(spark, tiny, scratch):
+    log = f"{scratch}/log-{uuid.uuid4().hex[:8]}"
+    spark.conf.set("spark.balanza.auditLog", log)
+    try:
+        loads.deposit_staging_load(spark, tiny)
+        loads.fact_balances_load(spark, tiny)
+        loads.star_schema_load(spark, tiny)
+        loads.load_audit_record(spark, tiny)
+    finally:
+        spark.conf.unset("spark.balanza.auditLog")
+    rows = spark.read.parquet(log).orderBy("id_ejecucion").collect()
+    assert [r.id_ejecucion for r in rows] == [*range(1, 7)] and {r.proceso for r in rows} == {
+        "extraccion_captaciones", "carga_saldos", "carga_hechos"}
+    load = rows[1]
+    assert load.filas_leidas == load.filas_escritas + load.filas_rechazadas
+    assert sum(int(part.split(": ")[1]) for part in load.mensaje.split(", ")) == load.filas_rechazadas
+
+
+def test_a_file_added_inside_a_partition_is_noticed(spark, tiny, scratch):
+    inputs = f"{scratch}/in-{uuid.uuid4().hex[:8]}"
+    for name in ("loan_rows", "sheet_rows"):
+        read_table(spark, tiny, name).write.parquet(f"{inputs}/{name}.parquet")
+    deposits = read_table(spark, tiny, "deposit_rows").where("saldo > 0")
+    deposits.limit(100).write.partitionBy("anio_archivo").parquet(f"{inputs}/deposit_rows.parquet")
+    before = loads.fact_balances_load(spark, inputs).count()
+    year = next(n for n in os.listdir(f"{inputs}/deposit_rows.parquet") if n.startswith("anio"))
+    deposits.limit(50).drop("anio_archivo").write.mode("append").parquet(f"{inputs}/deposit_rows.parquet/{year}")
+    assert loads.fact_balances_load(spark, inputs).count() > before
+
 
 def test_audit_log_keeps_earlier_runs(spark, tiny, scratch):
     log = f"{scratch}/log-{uuid.uuid4().hex[:8]}"
@@ -112,7 +160,7 @@ def test_audit_log_keeps_earlier_runs(spark, tiny, scratch):
     second = {tuple(r) for r in loads.etl_audit_log(spark, tiny, log).collect()}
     assert (len(first), len(second)) == (given + 4, given + 8) and first < second
     load = max(r for r in first if r[1] == "02_carga_dw" and r[2] == "4 FUENTES")
-    assert load[3] == load[4] + load[5] and load[4] == jobs.fact_balances_load(spark, tiny).count()
+    assert load[3] == load[4] + load[5] and load[4] == loads.fact_balances_load(spark, tiny).count()
 
 
 def test_verification_reports_a_lost_row(spark, tiny):
@@ -149,8 +197,6 @@ def test_follow_sees_rows_arriving_between_polls(spark, scratch, tiny):
 
 
 def test_half_written_version_and_lost_mark_are_survived(spark, scratch):
-    import os
-
     from balanza.sources import storage
     root = f"{scratch}/crash-{uuid.uuid4().hex[:8]}"
     ks = KeyedSet(spark, root, ["k"])

@@ -12,7 +12,7 @@ def test_cube_export_replaces_by_fact_key(spark, tiny, scratch):
     root = f"{scratch}/cube-{uuid.uuid4().hex[:8]}"
     first = loads.cube_export_upsert(spark, tiny, target=root)
     again = loads.cube_export_upsert(spark, tiny, target=root)
-    fact_rows = jobs.fact_balances_load(spark, tiny).count()
+    fact_rows = loads.fact_balances_load(spark, tiny).count()
     assert first.count() == again.count() == fact_rows
     assert again.select("saldo_sk").distinct().count() == fact_rows
     for r in again.filter("naturaleza = 'ACTIVO' and saldo_total > 0").limit(50).collect():
