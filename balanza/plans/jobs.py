@@ -22,9 +22,11 @@ from balanza.sources.tables import read_table, table_path
 from balanza.sources.workbook import raw_places
 from balanza.streaming import analytics
 from balanza.streaming.events import invalid_lines, utc_day, valid_events
-from balanza.streaming.ingest import (read_windowed_result, run_ingest, start_windowed_counts)
+from balanza.streaming.ingest import run_ingest
 from balanza.streaming.ledger import read_ledger, start_ledger
+from balanza.streaming.merge import finished
 from balanza.streaming.poll import AuditLogPoller, health_summary
+from balanza.streaming.windows import latency_by_period, read_windows, start_windowed_counts, start_windowed_latency
 
 # Report parameters: the snapshot month of the monthly reports, the year of the segment view and
 # the slice of the cube shown on the regional dashboard.
@@ -344,8 +346,7 @@ def transaction_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def transaction_ledger(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Every transaction once, with its first delivery. Runs over the same ``root`` continue one ledger."""
     root = root or run_dir(spark, "transaction_ledger")
-    query = start_ledger(spark, table_path(folder, "tx_lines"), f"{root}/ledger", f"{root}/_checkpoint")
-    query.awaitTermination()
+    finished(start_ledger(spark, table_path(folder, "tx_lines"), f"{root}/ledger", f"{root}/_checkpoint"))
     return read_ledger(spark, f"{root}/ledger")
 
 
@@ -379,11 +380,18 @@ def events_per_minute(spark: SparkSession, folder: str) -> DataFrame:
 def windowed_throughput(spark: SparkSession, folder: str) -> DataFrame:
     """Streaming 10-second window counts with a checkpoint; returns the final result table."""
     root = run_dir(spark, "windowed_throughput")
-    query = start_windowed_counts(spark, loaded_events_path(spark, folder), f"{root}/result", f"{root}/_checkpoint")
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-    return read_windowed_result(spark, f"{root}/result")
+    finished(start_windowed_counts(spark, loaded_events_path(spark, folder), f"{root}/result", f"{root}/_checkpoint"))
+    return read_windows(spark, f"{root}/result")
+
+
+def latency_history(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Ingest latency percentiles of every UTC hour and day, from stored sketches of each minute.
+
+    The sketches outlive the events. Runs over the same ``root`` continue one history.
+    """
+    root = root or run_dir(spark, "latency_history")
+    finished(start_windowed_latency(spark, loaded_events_path(spark, folder), f"{root}/minutes", f"{root}/_checkpoint"))
+    return latency_by_period(read_windows(spark, f"{root}/minutes"), {"hora": 3600, "dia": 86400}, (50, 95, 99))
 
 
 def windowed_latency_p95(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from balanza.functions.dates import iso_instant, millis_between
 
@@ -21,13 +21,11 @@ TX_FIELDS = ["id_tx", "ts", "cod_entidad", "entidad", "canal", "tipo", "provinci
 
 TX_LINES_SCHEMA = "path string, offset long, line string, shipped_at timestamp"
 
-# A line is read as one member of an object that has another after it. So text that follows the line's
-# own object breaks the whole, or hides the last member.
-_LAST = "fin_de_linea"
-_JSON_SCHEMA = StructType([StructField("linea", StructType([StructField(f, StringType()) for f in TX_FIELDS])),
-                           StructField(_LAST, IntegerType()), StructField("_corrupt_record", StringType())])
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record", "allowSingleQuotes": "false",
-                 "allowNonNumericNumbers": "false"}
+# A line is read as the first of two elements of an array. Text that follows the line's own object
+# breaks the array or hides the second element.
+_END = '{"id_tx":"fin de linea"}'
+_JSON_SCHEMA = ArrayType(StructType([StructField(f, StringType()) for f in TX_FIELDS]))
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 ALERT_THRESHOLD = 3000.0
 # A decimal number; a cast alone also takes NaN, Infinity and a type suffix such as 3000d.
@@ -48,11 +46,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     object, ``sin_id_tx`` when ``id_tx`` is missing, null or empty.
     """
     line = F.col("line")
-    whole = F.from_json(F.concat(F.lit('{"linea":'), line, F.lit(f',"{_LAST}":1}}')), _JSON_SCHEMA, _JSON_OPTIONS)
-    parsed = lines.withColumn("_w", whole).withColumn("_j", F.col("_w.linea"))
+    whole = F.from_json(F.concat(F.lit("["), line, F.lit(f",{_END}]")), _JSON_SCHEMA, _JSON_OPTIONS)
+    parsed = lines.withColumn("_w", whole).withColumn("_j", F.get("_w", F.lit(0)))
     blank = line.isNull() | line.rlike(r"^(?U)\s*$")
-    is_object = (line.rlike(r"^(?U)\s*\{") & F.col("_j").isNotNull() & F.col("_w._corrupt_record").isNull()
-                 & F.coalesce(F.col(f"_w.{_LAST}") == 1, F.lit(False)))
+    is_object = (line.rlike(r"^(?U)\s*\{") & F.col("_j").isNotNull()
+                 & F.coalesce((F.size("_w") == 2) & (F.get("_w", F.lit(1))["id_tx"] == "fin de linea"), F.lit(False)))
     id_tx = F.col("_j.id_tx")
     motivo = (F.when(blank, F.lit("vacia")).when(~is_object, F.lit("json_roto"))
               .when(id_tx.isNull() | (id_tx == ""), F.lit("sin_id_tx")))
