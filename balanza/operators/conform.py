@@ -55,7 +55,7 @@ def loan_sources(workbook_loans: DataFrame, csv_loans: DataFrame) -> DataFrame:
             .unionByName(csv_loans.select(F.lit(SOURCE_CSV).alias("cod_fuente"), *cols)))
 
 
-def _raw_rows(loans: DataFrame, deposits: DataFrame) -> DataFrame:
+def raw_rows(loans: DataFrame, deposits: DataFrame) -> DataFrame:
     """Loans and deposits in one row shape with raw names (``producto_raw``: segment or deposit type)."""
     loan_side = loans.select(
         F.lit(ACTIVO).alias("naturaleza"), "cod_fuente", "fecha_corte", "entidad",
@@ -91,7 +91,7 @@ def balance_rows(loans: DataFrame, deposits: DataFrame) -> DataFrame:
     """
     product = (F.when(F.col("naturaleza") == ACTIVO, F.trim("producto_raw"))
                .otherwise(clean_text("producto_raw")))
-    rows = _raw_rows(loans, deposits).withColumn("producto", product)
+    rows = raw_rows(loans, deposits).withColumn("producto", product)
     rows = rows.select(
         "naturaleza", "cod_fuente", "fecha_corte", "entidad",
         *bank_name_columns(F.col("entidad")),
@@ -120,7 +120,7 @@ def balance_rows_by_dictionary(loans: DataFrame, deposits: DataFrame) -> DataFra
     second implementation for differential checks.
     """
     base = balance_rows(loans, deposits).columns
-    raw = _raw_rows(loans, deposits)
+    raw = raw_rows(loans, deposits)
     names = (raw.select("entidad").filter(F.col("entidad").isNotNull()).distinct()
              .select("entidad", *bank_name_columns(F.col("entidad"))))
     places = raw.select("provincia", "canton").distinct().select(
