@@ -42,7 +42,7 @@ class Profiles:
         letter = _is_letter()[codes]
         doc = np.cumsum(codes == 0) - (codes == 0)
         self.lettered = np.bincount(doc[letter], minlength=len(found)) > 0
-        keep = letter | np.r_[True, letter[:-1]]  # one boundary after each run of letters
+        keep = letter | np.r_[False, letter[:-1]]  # one boundary after each run of letters
         symbols, doc = np.where(letter, codes % (_LETTERS - 1) + 1, 0)[keep].astype(np.int64), doc[keep]
         same = doc[:-2] == doc[2:]
         keys = (doc[:-2] << 36 | symbols[:-2] << 24 | symbols[1:-1] << 12 | symbols[2:])[same]

@@ -71,11 +71,11 @@ def remove_repeated_lines(docs: DataFrame, least: int = 20, id_col: str = "doc_i
 
     Lines of at least ``least`` characters also go if a line of a document with a smaller id is one
     edit away: a character put in, left out or changed. Returns id, ``n_lines``, ``n_removed`` and
-    ``kept_text``, the remaining lines; ``carry`` names other columns to return in a struct ``carried``. Blank lines stay and never count as repeats. Null texts have
-    no lines and stay null; an empty text has one blank line. Rows that repeat an id are one
+    ``kept_text``, the remaining lines; ``carry`` names other columns to return in a struct ``carried``.
+    Blank lines stay and never count as repeats. Null texts have no lines and stay null; an empty text has one blank line. Rows that repeat an id are one
     document's. A row with a null id is kept whole and no other row loses lines to it.
     """
-    others = [F.struct(*carry).alias("carried")] if carry else []
+    others = [F.struct(*(F.col(f"`{c}`") for c in carry)).alias("carried")] if carry else []
     text = ids_and_texts(docs, id_col, text_col, *others)
     whole_rows = text.where("doc IS NOT NULL")
     named = whole_rows.select("doc", "text")
