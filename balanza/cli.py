@@ -12,10 +12,10 @@ from __future__ import annotations
 import argparse
 import sys
 
-from balanza.plans import jobs, loads, reports
+from balanza.plans import activity, controls, incremental, jobs, loads, reports, second_build
 from balanza.session import build_session
 
-JOB_MODULES = (jobs, loads, reports)
+JOB_MODULES = (jobs, loads, reports, activity, controls, incremental, second_build)
 
 
 def available_jobs() -> dict:

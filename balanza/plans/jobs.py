@@ -343,11 +343,15 @@ def transaction_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
                       f"{root}/events", f"{root}/_checkpoint")
 
 
+def followed_ledger(spark: SparkSession, source: str, root: str) -> str:
+    """Bring the ledger under ``root`` up to date with the shipped lines in ``source``; returns its folder."""
+    finished(start_ledger(spark, table_path(source, "tx_lines"), f"{root}/ledger", f"{root}/_checkpoint"))
+    return f"{root}/ledger"
+
+
 def transaction_ledger(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Every transaction once, with its first delivery. Runs over the same ``root`` continue one ledger."""
-    root = root or run_dir(spark, "transaction_ledger")
-    finished(start_ledger(spark, table_path(folder, "tx_lines"), f"{root}/ledger", f"{root}/_checkpoint"))
-    return read_ledger(spark, f"{root}/ledger")
+    return read_ledger(spark, followed_ledger(spark, folder, root or run_dir(spark, "transaction_ledger")))
 
 
 def stream_invalid_lines(spark: SparkSession, folder: str) -> DataFrame:
