@@ -42,11 +42,11 @@ def phrases_of(benchmark: DataFrame, window: int, item_col: str, text_col: str)
         f"transform(sequence(0, greatest(0, size(words) - {window})), i -> slice(words, i + 1, {window}))")).alias("terms"))
 
 
-def build_index(docs: DataFrame, phrases: DataFrame, id_col: str, text_col: str, slack: int = 0) -> DataFrame:
+def build_index(docs: DataFrame, phrases: DataFrame, id_col: str, text_col: str, slack: int | None = None) -> DataFrame:
     """One row per document with the places of those of its terms that can belong to a phrase.
 
     A term is left out where too few benchmark terms stand around it to make up the shortest phrase
-    that holds it (with up to ``slack`` other words between them).
+    that holds it: in a row, or with ``slack`` as near as :func:`near_matches` asks.
     """
     slots = (phrases.select(F.size("terms").alias("n"), F.explode("terms").alias("term"))
              .groupBy(F.shiftrightunsigned("term", 64 - _SLOT_BITS).alias("slot")).agg(F.min("n").alias("n")).toArrow())
@@ -63,7 +63,7 @@ def build_index(docs: DataFrame, phrases: DataFrame, id_col: str, text_col: str,
                 known = np.r_[0, np.cumsum(need > 0)]
                 keep = np.zeros(len(terms), bool)
                 for n in np.unique(need[need > 0]):
-                    reach = min(int(n) + slack, len(terms))
+                    reach = min(int(n) if slack is None else 2 * (int(n) + slack) - 1, len(terms))
                     full = np.flatnonzero(known[reach:] - known[:-reach] >= n)
                     keep |= covered(full, 0, reach, len(terms)) & (need > 0) & (need <= n)
                 place = np.arange(len(terms)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
@@ -118,7 +118,8 @@ def near_matches(postings: DataFrame, phrases: DataFrame, slack: int) -> DataFra
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, id_col: str = "doc_id", text_col: str = "text",
-                       item_col: str = "item_id", item_text_col: str = "text", short_items: bool = True) -> DataFrame:
+                       item_col: str = "item_id", item_text_col: str = "text", short_items: bool = True,
+                       slack: int | None = None) -> DataFrame:
     """Which words of each document stand in benchmark passages of ``window`` words, and of which items.
 
     Returns id, ``n_words``, ``n_hit``, ``n_items``, ``items_sha256`` (of the item ids, sorted as
@@ -126,19 +127,31 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     than A to Z only. Null or empty documents have no words, null or empty items no passages. Words of
     a passage whose item has no id are hit, but name no item. Each row is a document of its own.
     An item of fewer than ``window`` words is one passage, or none without ``short_items``.
+    With ``slack`` a further column ``near_items`` lists the items of which a passage's words all stand
+    near each other, in any order and with others between them: less than its length plus ``slack``
+    words away from its rarest one.
     """
     phrases = phrases_of(benchmark, window, item_col, item_text_col)
     phrases = stored(phrases if short_items else phrases.where(F.size("terms") == window), "phrases")
-    index = build_index(docs, phrases, id_col, text_col)
+    index = build_index(docs, phrases, id_col, text_col, slack)
     postings = index.where("size(terms) > 0").select("row", F.explode(F.arrays_zip("terms", "places")).alias("p")).select(
         "row", F.col("p.terms").alias("term"), F.col("p.places").alias("place"))
     matches = stored(exact_matches(postings, phrases), "matches")
     hit = (matches.select("row", F.explode(F.sequence("start", F.expr("start + n - 1"))).alias("place")).distinct()
            .groupBy("row").agg(F.count(F.lit(1)).alias("n_hit")))
-    items = (matches.select("row", "phrase").distinct().join(phrases.select(F.xxhash64("terms").alias("phrase"), "item").distinct(), "phrase")
-             .groupBy("row").agg(F.sort_array(F.collect_set("item")).alias("items")))
-    named = F.coalesce("items", F.array().cast("array<string>"))
-    return (index.select("row", "id", "n_words").join(hit, "row", "left").join(items, "row", "left")
-            .select(F.col("id").alias(id_col), "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
-                    F.size(named).cast("long").alias("n_items"), F.sha2(F.concat_ws(",", named), 256).alias("items_sha256"),
-                    F.coalesce(F.col("n_hit") > 0, F.lit(False)).alias("contaminated"), named.alias("items")))
+    names = phrases.select(F.xxhash64("terms").alias("phrase"), "item").distinct()
+
+    def items_of(found: DataFrame, column: str) -> DataFrame:
+        return found.select("row", "phrase").distinct().join(names, "phrase").groupBy("row").agg(F.sort_array(F.collect_set("item")).alias(column))
+
+    nothing = F.array().cast("array<string>")
+    named = F.coalesce("items", nothing)
+    found = index.select("row", "id", "n_words").join(hit, "row", "left").join(items_of(matches, "items"), "row", "left")
+    near = []
+    if slack is not None:
+        found = found.join(items_of(near_matches(postings, phrases, slack), "near_items"), "row", "left")
+        near = [F.coalesce("near_items", nothing).alias("near_items")]
+    return found.select(
+        F.col("id").alias(id_col), "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
+        F.size(named).cast("long").alias("n_items"), F.sha2(F.concat_ws(",", named), 256).alias("items_sha256"),
+        F.coalesce(F.col("n_hit") > 0, F.lit(False)).alias("contaminated"), named.alias("items"), *near)

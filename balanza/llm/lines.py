@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -47,22 +49,26 @@ class Lines:
             keys.append(mixed(self.rolling.spans(self.end[at] - (short - short // 2), self.end[at]) + tag + np.uint64(1)))
         return np.concatenate(keys), np.tile(at, 4)
 
-    def variants(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def variants(self, at: np.ndarray, most: int = 1 << 20) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Keys of each line without its i-th character, and of the whole line, both with i.
 
         Lines that share a key differ at most by one character put in, left out or changed at i, so
-        equal keys need no further check of the distance.
+        equal keys need no further check of the distance. They come for ``most`` places at a time,
+        so that a very long line takes no more memory than many short ones.
         """
-        size = self.length[at] + 1
-        line = np.repeat(at, size)
-        i = np.arange(len(line)) - np.repeat(np.cumsum(size) - size, size)
-        start, end, cut = self.start[line], self.end[line], self.start[line] + i
-        place = i.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        last = np.cumsum(self.length[at] + 1)
         sums, down = self.rolling.sums, self.rolling.down
-        inside = cut < end
-        c, s, e = cut[inside], start[inside], end[inside]
-        without = mixed((sums[c] - sums[s]) * down[s] + (sums[e] - sums[c + 1]) * down[s + 1])
-        return np.r_[mixed(self.keys[line] + place), mixed(without + place[inside])], np.r_[line, line[inside]]
+        for low in range(0, int(last[-1]) if len(at) else 0, most):
+            step = np.arange(low, min(low + most, int(last[-1])))
+            which = np.searchsorted(last, step, "right")
+            line = at[which]
+            i = step - (last[which] - self.length[line] - 1)
+            start, end, cut = self.start[line], self.end[line], self.start[line] + i
+            place = i.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+            inside = cut < end
+            c, s, e = cut[inside], start[inside], end[inside]
+            without = mixed((sums[c] - sums[s]) * down[s] + (sums[e] - sums[c + 1]) * down[s + 1])
+            yield np.r_[mixed(self.keys[line] + place), mixed(without + place[inside])], np.r_[line, line[inside]]
 
 
 def remove_repeated_lines(docs: DataFrame, least: int = 20, id_col: str = "doc_id", text_col: str = "text",
@@ -109,9 +115,7 @@ def remove_repeated_lines(docs: DataFrame, least: int = 20, id_col: str = "doc_i
 
     def variants(batch):
         for x, ids, (copies, near) in parts(batch, 2, 3):
-            found = alike(x, copies, near)
-            for k in range(0, len(found), 2000):
-                keys, line = x.variants(found[k:k + 2000])
+            for keys, line in x.variants(alike(x, copies, near)):
                 yield keys, ids[line]
 
     copies = shared_keys(named, whole, earlier=True).withColumnRenamed("found", "copies").hint("shuffle_hash")
@@ -129,8 +133,7 @@ def remove_repeated_lines(docs: DataFrame, least: int = 20, id_col: str = "doc_i
                 drop = member(x.keys, x.row, *own[0])
                 if len(own[1][0]):
                     some = np.flatnonzero((x.length >= least) & ~drop & np.isin(x.row, own[1][1]))
-                    for k in range(0, len(some), 2000):
-                        keys, line = x.variants(some[k:k + 2000])
+                    for keys, line in x.variants(some):
                         drop[line[member(keys, x.row[line], *own[1])]] = True
                 order = np.lexsort((np.arange(len(x.row)), x.keys, x.row))
                 again = (x.keys[order][1:] == x.keys[order][:-1]) & (x.row[order][1:] == x.row[order][:-1])

@@ -12,7 +12,7 @@ from balanza.llm import neighbours
 from balanza.llm.components import connected
 from balanza.llm.contamination import build_index, find_contamination, near_matches, phrases_of
 from balanza.llm.language import identify_languages
-from balanza.llm.lines import remove_repeated_lines
+from balanza.llm.lines import Lines, remove_repeated_lines
 from balanza.llm.neighbours import hilbert_keys, nearest
 from balanza.llm.packing import WordEncoder, balance, pack
 from balanza.llm.passages import remove_repeated_passages
@@ -175,6 +175,32 @@ def test_near_matches(spark):
     assert {r.id for r in near_matches(postings, phrases, 1).join(index, "row").collect()} == {1, 2}
 
 
+def test_items_with_words_near_each_other(spark):
+    """Documents of a few different words against a plain search around the rarest one."""
+    chance = random.Random(8)
+    texts = [" ".join(chance.choices(["red", "green", "blue", "x"], [1, 3, 3, 4], k=chance.randint(0, 12))) for _ in range(150)]
+    texts += ["green x red x blue", "red green blue", None]
+    item = spark.createDataFrame([("a", "red green blue")], "item_id string, text string")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    all_words = [(t or "").split() for t in texts]
+    assert sum(w.count("red") for w in all_words) < min(sum(w.count(c) for w in all_words) for c in ("green", "blue"))
+    for slack in (0, 1):
+        got = {r.doc_id: r for r in find_contamination(docs, item, slack=slack).collect()}
+        for i, words in enumerate(all_words):
+            near = any(w == "red" and {"green", "blue"} <= {*words[max(0, at - 2 - slack):at + 3 + slack]} for at, w in enumerate(words))
+            assert got[i].near_items == (["a"] if near else []), texts[i]
+            assert got[i].contaminated == ("red green blue" in " ".join(words))
+
+
+def test_long_lines_in_pieces():
+    """A line's keys do not depend on how many places are taken at a time."""
+    text = ("ñandú " * 50 + "\n" + "a" * 30 + "\n\nend").encode()
+    x = Lines(np.frombuffer(text, np.uint8), np.array([0, len(text)]))
+    at = np.array([0, 1, 3])
+    whole, pieces = ({*zip(*map(np.ndarray.tolist, map(np.concatenate, zip(*x.variants(at, most), strict=True))), strict=True)} for most in (1 << 20, 7))
+    assert whole == pieces and len(whole) == sum(2 * n + 1 for n in x.length[at].tolist())
+
+
 def test_token_counts(docs, rows, none):
     from tokenizers import Tokenizer
 
