@@ -8,6 +8,8 @@ windowed or collected.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -105,17 +107,26 @@ MEASURES = CUBE_COLUMNS[CUBE_COLUMNS.index("saldo_total"):]
 
 
 def with_dimensions(fact: DataFrame, calendar: DataFrame, versions: DataFrame, geography: DataFrame, products: DataFrame,
-                    operations: DataFrame, sources: DataFrame) -> DataFrame:
-    """Every fact row once, with the columns of its six dimension rows, their integer keys included."""
+                    operations: DataFrame, sources: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
+    """Every fact row once, with the columns of its six dimension rows, their integer keys included.
+
+    With ``columns`` only those come back, and only the dimensions that hold one of them are joined:
+    every fact row has a row in each dimension, so leaving one out changes nothing else.
+    """
     ver = versions.select("entidad_sk", "cod_entidad", "version", F.col("nombre_comercial").alias("entidad"),
                           "estado_entidad", "grupo_tamanio", "perfil_negocio", "cobertura_geo")
     geo = first_per_code(geography, "cod_geografia", "geografia_sk").select(
         "geografia_sk", "cod_geografia", "region", "provincia", "canton", "nivel_bancarizacion")
-    prod = first_per_code(products, "cod_producto", "es_a_la_vista", "orden_presentacion")
-    return (fact.join(calendar, "fecha").join(ver, ["cod_entidad", "version"])
-            .join(geo, "cod_geografia").join(prod, "cod_producto")
-            .join(operations.select("tipo_operacion_sk", "naturaleza", "nombre_operacion"), "naturaleza")
-            .join(sources.select("fuente_sk", "cod_fuente", "fuente_tecnologia", "nombre_fuente"), "cod_fuente"))
+    dimensions = [
+        (calendar, ["fecha"]), (ver, ["cod_entidad", "version"]), (geo, ["cod_geografia"]),
+        (first_per_code(products, "cod_producto", "es_a_la_vista", "orden_presentacion"), ["cod_producto"]),
+        (operations.select("tipo_operacion_sk", "naturaleza", "nombre_operacion"), ["naturaleza"]),
+        (sources.select("fuente_sk", "cod_fuente", "fuente_tecnologia", "nombre_fuente"), ["cod_fuente"])]
+    wanted = None if columns is None else list(columns)
+    for dimension, key in dimensions:
+        if wanted is None or set(wanted) & (set(dimension.columns) - set(key)):
+            fact = fact.join(dimension, key)
+    return fact if wanted is None else fact.select(*wanted)
 
 
 #: Equal rows that one task numbers.

@@ -206,62 +206,74 @@ def star_cube(spark: SparkSession, folder: str) -> DataFrame:
 
 def kpi_delinquency(spark: SparkSession, folder: str) -> DataFrame:
     """Gross and non-performing loans and delinquency percentage by year, month, bank, size and segment."""
-    return olap.kpi_delinquency(_wh(spark, folder).cube)
+    cube = _wh(spark, folder).cube_of("anio", "anio_mes", "entidad", "grupo_tamanio", "subfamilia", "naturaleza", "saldo_total",
+                                      "saldo_improductivo")
+    return olap.kpi_delinquency(cube)
 
 
 def kpi_intermediation(spark: SparkSession, folder: str) -> DataFrame:
     """Loans, deposits and loan-to-deposit ratio by year, month, bank, region and province."""
-    return olap.kpi_intermediation(_wh(spark, folder).cube)
+    cube = _wh(spark, folder).cube_of("anio", "anio_mes", "entidad", "region", "provincia", "naturaleza", "saldo_total")
+    return olap.kpi_intermediation(cube)
 
 
 def kpi_market_share(spark: SparkSession, folder: str) -> DataFrame:
     """Share and rank of each bank-province balance within its month and nature."""
-    return olap.kpi_market_share(_wh(spark, folder).cube)
+    cube = _wh(spark, folder).cube_of("anio_mes", "naturaleza", "region", "provincia", "entidad", "saldo_total")
+    return olap.kpi_market_share(cube)
 
 
 def kpi_evolution(spark: SparkSession, folder: str) -> DataFrame:
     """System balance per month and nature with the previous month's balance and the change."""
-    return olap.kpi_evolution(_wh(spark, folder).cube)
+    cube = _wh(spark, folder).cube_of("anio_mes", "naturaleza", "saldo_total")
+    return olap.kpi_evolution(cube)
 
 
 def hierarchy_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Loans and deposits of the report month by canton, with province, region and grand totals."""
-    return olap.hierarchy_rollup(_wh(spark, folder).cube, REPORT_MONTH)
+    cube = _wh(spark, folder).cube_of("anio_mes", "region", "provincia", "canton", "naturaleza", "saldo_total")
+    return olap.hierarchy_rollup(cube, REPORT_MONTH)
 
 
 def quarter_end_pivot(spark: SparkSession, folder: str) -> DataFrame:
     """Quarter-end balances in billions, one column per nature."""
-    return olap.quarter_end_pivot(_wh(spark, folder).cube)
+    cube = _wh(spark, folder).cube_of("es_fin_trimestre", "etiqueta_trim", "naturaleza", "saldo_total")
+    return olap.quarter_end_pivot(cube)
 
 
 def delinquency_by_segment_year(spark: SparkSession, folder: str) -> DataFrame:
     """Delinquency as a ratio of sums per credit segment for the report year, and per year."""
-    return olap.delinquency_by_segment_year(olap.kpi_delinquency(_wh(spark, folder).cube), REPORT_YEAR)
+    return olap.delinquency_by_segment_year(kpi_delinquency(spark, folder), REPORT_YEAR)
 
 
 def size_concentration(spark: SparkSession, folder: str) -> DataFrame:
     """Banks and share of deposits per size class in the report month."""
-    return olap.size_concentration(_wh(spark, folder).cube, REPORT_MONTH)
+    cube = _wh(spark, folder).cube_of("anio_mes", "naturaleza", "grupo_tamanio", "entidad", "saldo_total")
+    return olap.size_concentration(cube, REPORT_MONTH)
 
 
 def top_depositors(spark: SparkSession, folder: str) -> DataFrame:
     """The banks with the largest deposits in the report month, with client totals."""
-    return olap.top_depositors(_wh(spark, folder).cube, REPORT_MONTH, TOP_K)
+    cube = _wh(spark, folder).cube_of("anio_mes", "naturaleza", "entidad", "grupo_tamanio", "saldo_total", "numero_clientes")
+    return olap.top_depositors(cube, REPORT_MONTH, TOP_K)
 
 
 def cube_slice(spark: SparkSession, folder: str) -> DataFrame:
     """Gross and non-performing loans per month and bank for one region and quarter."""
-    return olap.cube_slice(_wh(spark, folder).cube, **SLICE)
+    cube = _wh(spark, folder).cube_of(*SLICE, "anio_mes", "entidad", "saldo_total", "saldo_improductivo")
+    return olap.cube_slice(cube, **SLICE)
 
 
 def monthly_balance_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Balance and rows per calendar month, empty months kept."""
-    return olap.monthly_balance_histogram(_wh(spark, folder).cube)
+    cube = _wh(spark, folder).cube_of("fecha", "saldo_total")
+    return olap.monthly_balance_histogram(cube)
 
 
 def nonperforming_by_family(spark: SparkSession, folder: str) -> DataFrame:
     """Non-performing balance per product family over all months, largest first."""
-    return olap.nonperforming_by_family(_wh(spark, folder).cube)
+    cube = _wh(spark, folder).cube_of("familia", "saldo_improductivo")
+    return olap.nonperforming_by_family(cube)
 
 
 def amount_format_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -148,10 +148,17 @@ class Warehouse:
         calendar = dimensions.calendar(self.fact, "fecha")
         return self._staged(calendar, "dim_tiempo") if self.stage else calendar
 
+    def _with_dimensions(self, columns: tuple[str, ...] | None = None) -> DataFrame:
+        return facts.with_dimensions(self.fact, self.calendar, self.versions, self.geography, self.products,
+                                     self.operations, self.sources, columns)
+
     @cached_property
     def wide_fact(self) -> DataFrame:
-        return facts.with_dimensions(self.fact, self.calendar, self.versions, self.geography, self.products,
-                                     self.operations, self.sources)
+        return self._with_dimensions()
+
+    def cube_of(self, *columns: str) -> DataFrame:
+        """Some columns of the cube, joined from the dimensions that hold them alone."""
+        return self._with_dimensions(columns)
 
     @property
     def cube(self) -> DataFrame:

@@ -1,6 +1,6 @@
 """Plan shape: no Python in the warehouse path, filters and columns pushed to the scans."""
 
-from balanza.plans.warehouse import Warehouse
+from balanza.plans.warehouse import Warehouse, loaded_warehouse
 from balanza.sources.tables import read_table
 from pyspark.sql import functions as F
 
@@ -27,3 +27,10 @@ def test_poll_filter_reaches_the_scan(spark, tiny):
 def test_sizes_aggregate_before_the_window(spark, tiny):
     text = plan(Warehouse.from_folder(spark, tiny).sizes)
     assert text.index("Window") < text.rindex("HashAggregate")
+
+
+def test_reports_join_only_the_dimensions_they_name(spark, tiny):
+    wh = loaded_warehouse(spark, tiny)
+    evolution, whole = (plan(df).count("Join") for df in (wh.cube_of("anio_mes", "naturaleza", "saldo_total"), wh.cube))
+    assert evolution < whole
+    assert wh.cube_of("cod_fuente", "saldo_total").count() == wh.fact.count() == wh.cube.count()
