@@ -166,3 +166,9 @@ def test_loan_csv_keeps_empty_texts_and_line_breaks(spark, tmp_path):
     row = (None, "", 'A "B";\nC', None, " x ", None, None, None, Decimal("1.50"), "f")
     write_loan_csv(spark.createDataFrame([row], LOAN_CSV_SCHEMA), str(tmp_path / "csv"))
     assert [tuple(r) for r in read_loan_csv(spark, str(tmp_path / "csv")).collect()] == [row]
+
+
+def test_a_trade_name_takes_its_words_apart_once(spark):
+    """Words that are split again for every word cost most of a load."""
+    plan = spark.createDataFrame([("a",)], "x string").select(trade_name("x").alias("y"))._jdf.queryExecution().analyzed().toString()
+    assert plan.count("split(") == 1
