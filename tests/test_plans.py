@@ -5,6 +5,7 @@ from balanza.sources.tables import read_table
 from pyspark.sql import functions as F
 
 from balanza.operators import olap
+from balanza.operators.dimensions import static_dims
 
 
 def plan(df) -> str:
@@ -34,3 +35,11 @@ def test_reports_join_only_the_dimensions_they_name(spark, tiny):
     evolution, whole = (plan(df).count("Join") for df in (wh.cube_of("anio_mes", "naturaleza", "saldo_total"), wh.cube))
     assert evolution < whole
     assert wh.cube_of("cod_fuente", "saldo_total").count() == wh.fact.count() == wh.cube.count()
+
+
+def test_facts_are_not_dealt_by_nature_or_source(spark):
+    """With two natures and four sources, few tasks would hold all rows."""
+    operations, sources = static_dims(spark)
+    facts = spark.range(10).selectExpr("repeat('ACTIVO', int(id)) AS naturaleza", "repeat('F4_CSV', int(id)) AS cod_fuente")
+    plan = facts.join(operations, "naturaleza").join(sources, "cod_fuente")._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan and plan.count("BroadcastHashJoin") == 2
