@@ -4,7 +4,7 @@ from balanza.plans.warehouse import Warehouse, loaded_warehouse
 from balanza.sources.tables import read_table
 from pyspark.sql import functions as F
 
-from balanza.operators import olap
+from balanza.operators import facts, olap
 from balanza.operators.dimensions import static_dims
 
 
@@ -43,3 +43,9 @@ def test_facts_are_not_dealt_by_nature_or_source(spark):
     facts = spark.range(10).selectExpr("repeat('ACTIVO', int(id)) AS naturaleza", "repeat('F4_CSV', int(id)) AS cod_fuente")
     plan = facts.join(operations, "naturaleza").join(sources, "cod_fuente")._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning" not in plan and plan.count("BroadcastHashJoin") == 2
+
+
+def test_keyed_rows_are_dealt_out_before_equal_ones_are_counted(spark):
+    """Counted where they are read, rows that all differ would fill a task's memory."""
+    text = plan(facts.with_row_key(spark.range(10).toDF("v"), "sk"))
+    assert 0 < text.rindex("HashAggregate") < text.rindex("Exchange")
