@@ -21,7 +21,7 @@ def split_amounts(ledger: DataFrame, limit: float = ALERT_THRESHOLD, blocks: int
     length = _DAY // blocks
     amount = F.col("monto").try_cast("decimal(20,2)")
     small = ledger.where("(estado IS NULL OR estado <> 'RECHAZADA') AND event_time IS NOT NULL AND id_cliente <> ''").select(
-        "id_tx", "id_cliente", "event_time", "cod_entidad", amount.alias("importe"), F.unix_micros("event_time").alias("t"))
+        "id_tx", "id_cliente", "cod_entidad", amount.alias("importe"), F.unix_micros("event_time").alias("t"))
     small = small.where((F.col("importe") > 0) & (F.col("importe") < limit)).withColumn("bloque", F.floor(F.col("t") / length))
 
     sums = small.groupBy("id_cliente", "bloque").agg(
@@ -30,9 +30,11 @@ def split_amounts(ledger: DataFrame, limit: float = ALERT_THRESHOLD, blocks: int
     whole = sums.select("id_cliente", "bloque", F.sum("s").over(between).alias("s"), F.sum("n").over(between).alias("n"),
                         F.array_distinct(F.flatten(F.collect_list("e").over(between))).alias("e"))
 
-    # The block a day earlier is laid over the own one: of it count the rows after the own time.
+    # The block a day earlier is laid over the own one: of it count the rows after the own time. Only
+    # own rows need their id and are returned.
     own = small.withColumn("propia", F.lit(True))
-    earlier = small.withColumns({"t": F.col("t") + _DAY, "bloque": F.col("bloque") + blocks, "propia": F.lit(False)})
+    earlier = small.withColumns({"id_tx": F.lit(None).cast("string"), "t": F.col("t") + _DAY, "bloque": F.col("bloque") + blocks,
+                                 "propia": F.lit(False)})
     block = Window.partitionBy("id_cliente", "bloque")
     ends = {True: block.orderBy("t").rangeBetween(Window.unboundedPreceding, 0),
             False: block.orderBy(F.desc("t")).rangeBetween(Window.unboundedPreceding, -1)}
@@ -46,6 +48,6 @@ def split_amounts(ledger: DataFrame, limit: float = ALERT_THRESHOLD, blocks: int
     found = edges.where("propia").join(whole, ["id_cliente", "bloque"])
     total = sum((F.coalesce(c, F.lit(0)) for c in ("s_False", "s")), F.col("s_True")).cast("decimal(38,2)")
     return found.select(
-        "id_tx", "id_cliente", "event_time", total.alias("monto_24h"),
+        "id_tx", "id_cliente", F.timestamp_micros("t").alias("event_time"), total.alias("monto_24h"),
         (F.col("n_True") + F.col("n_False") + F.coalesce("n", F.lit(0))).cast("long").alias("transacciones_24h"),
         F.size(F.array_distinct(F.concat("e_True", "e_False", "e"))).cast("long").alias("entidades_24h")).where(F.col("monto_24h") >= limit)

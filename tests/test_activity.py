@@ -72,3 +72,11 @@ def test_split_amounts_against_all_pairs(spark):
         got = split_amounts(ledger, blocks=blocks).collect()
         assert {r.id_tx: (int(r.monto_24h * 100), r.transacciones_24h, r.entidades_24h) for r in got} == expected
         assert len(got) == len(expected) > 10
+
+
+def test_only_own_transactions_are_shuffled_with_their_id(spark):
+    """Each transaction also counts a day later, where its id would only add to what is shuffled."""
+    rows = [(f"t{i}", "a", START + dt.timedelta(hours=i, microseconds=7), "x", 2000.0, None) for i in range(3)]
+    found = split_amounts(spark.createDataFrame(rows, "id_tx string, id_cliente string, event_time timestamp, cod_entidad string, monto double, estado string"))
+    assert "null AS id_tx" in found._jdf.queryExecution().optimizedPlan().toString()
+    assert {(r.id_tx, r.event_time.astimezone(UTC)) for r in found.collect()} == {(r[0], r[2]) for r in rows[1:]}
