@@ -9,6 +9,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
@@ -19,6 +20,9 @@ GROUP = 64
 #: Encoded words remembered per Python worker; the memory is cleared when full, which costs time only.
 REMEMBERED = 1_500_000
 
+#: Signs that are encoded apart from the word before them.
+_SIGNS = (".", ",", ";", ":")
+
 _ENCODERS: dict[int, WordEncoder] = {}
 
 
@@ -38,41 +42,60 @@ class WordEncoder:
         self.marks = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
 
-    @staticmethod
-    def parts(word: str) -> tuple[str, ...]:
-        """What can be encoded apart: a plain word, in lower case, and the sign that closes it."""
-        stem, sign = (word[:-1], word[-1:]) if word[-1:] in (".", ",", ";", ":") else (word, "")
-        if not _is_plain(stem):
-            return (word,)
-        stem = stem.lower() if stem.isascii() else stem
-        return (stem, sign) if sign else (stem,)
+    def learn(self, new: list[str]) -> None:
+        """Remember the ids of new words.
+
+        A plain word is encoded in lower case and apart from the sign that closes it, so that its forms
+        share one encoding.
+        """
+        known, split, plain, others = self.known, [], set(), set()
+        for word in new:
+            stem, sign = (word[:-1], word[-1]) if word[-1:] in _SIGNS else (word, "")
+            if _is_plain(stem):
+                stem = stem.lower()
+                if stem not in known:
+                    plain.add(stem)
+                if sign and sign not in known:
+                    others.add(sign)
+                if stem is not word:
+                    split.append((word, stem, sign))
+            else:
+                others.add(word)
+        words = list(plain)
+        if words:  # one call for all: each plain word stays a word of its own
+            joint = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+            places = np.array(joint.word_ids)
+            if len(np.unique(places)) == len(words) == places[-1] + 1:
+                ids, cuts = np.array(joint.ids, "<u4").tobytes(), (4 * np.searchsorted(places, np.arange(len(words) + 1))).tolist()
+                known.update((w, ids[x:y]) for w, x, y in zip(words, cuts, cuts[1:], strict=False))
+            else:  # the tokenizer splits words of letters: each is encoded alone
+                others |= plain
+        alone = list(others)
+        for w, e in zip(alone, self.tokenizer.encode_batch_fast(alone, add_special_tokens=False), strict=True):
+            known[w] = np.array(e.ids, "<u4").tobytes()
+        for word, stem, sign in split:
+            known[word] = known[stem] + known[sign] if sign else known[stem]
 
     def encode(self, batch: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""
         known = self.known
         if len(known) > REMEMBERED:
             known.clear()
-        words = [None if any(m in t for m in self.marks) else t.replace("\n", " ").split(" ") for t in batch]
-        new = [w for w in set().union(*filter(None, words)) if w not in known]
-        parts = {w: self.parts(w) for w in new}
-        unseen = {p for ps in parts.values() for p in ps if p not in known}
-        plain = [p for p in unseen if _is_plain(p)]
-        if plain:  # one call for all: each plain word stays a word of its own
-            joint = self.tokenizer.encode(" ".join(plain), add_special_tokens=False)
-            places = np.array(joint.word_ids)
-            if len(np.unique(places)) == len(plain) == places[-1] + 1:
-                ids, cuts = np.array(joint.ids, "<u4"), np.searchsorted(places, np.arange(len(plain) + 1))
-                for w, x, y in zip(plain, cuts.tolist(), cuts[1:].tolist(), strict=False):
-                    known[w] = ids[x:y].tobytes()
-            else:  # the tokenizer splits words of letters: each is encoded alone
-                plain = []
-        others = list(unseen.difference(plain))
-        for w, e in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
-            known[w] = np.array(e.ids, "<u4").tobytes()
-        for w, ps in parts.items():
-            known[w] = b"".join([known[p] for p in ps])
-        return [np.array(self.tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() if ws is None
-                else b"".join(map(known.__getitem__, ws)) for t, ws in zip(batch, words, strict=True)]
+        whole = {i: t for i, t in enumerate(batch) if any(m in t for m in self.marks)}
+        cut = pc.split_pattern(pa.array(["" if i in whole else t.replace("\n", " ") for i, t in enumerate(batch)], pa.large_string()), " ")
+        places = cut.flatten().dictionary_encode()  # each different word is looked up once
+        words = places.dictionary.to_pylist()
+        found = list(map(known.get, words))
+        missing = [i for i, ids in enumerate(found) if ids is None]
+        self.learn([words[i] for i in missing])
+        for i in missing:
+            found[i] = known[words[i]]
+        found = pa.array(found, pa.large_binary()).take(places.indices)
+        _, ends, ids = found.buffers()
+        cuts = np.frombuffer(ends, np.int64)[cut.offsets.to_numpy()].tolist()
+        ids = memoryview(ids or b"")
+        return [np.array(self.tokenizer.encode(whole[i], add_special_tokens=False).ids, "<u4").tobytes() if i in whole
+                else bytes(ids[x:y]) for i, (x, y) in enumerate(zip(cuts, cuts[1:], strict=False))]
 
 
 def balance(sizes: list[int], windows: int) -> np.ndarray:
@@ -185,8 +208,8 @@ def pack(docs: DataFrame, vocabulary: str, capacity: int = 4096, end_id: int = 2
 
         for batch in batches:
             id_type = batch.column(0).type
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
+            for at in range(0, batch.num_rows, 1000):
+                part = batch.slice(at, 1000)
                 for doc, ids in zip(part.column(0).to_pylist(), _ENCODERS[key].encode(texts(part.column(1))), strict=True):
                     held.append((doc, ids + end))
                     start, left = 0, len(ids) // 4 + 1

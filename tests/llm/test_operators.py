@@ -247,6 +247,29 @@ def test_words_that_the_tokenizer_splits(splits):
             assert np.frombuffer(ids, "<u4").tolist() == right.encode(text, add_special_tokens=False).ids
 
 
+def test_repeated_words_are_looked_up_once():
+    class Counted(dict):
+        asked = 0
+
+        def __getitem__(self, word):
+            self.asked += 1
+            return super().__getitem__(word)
+
+        def get(self, word, default=None):
+            self.asked += 1
+            return super().get(word, default)
+
+    from tokenizers import Tokenizer
+
+    right = Tokenizer.from_file(vocabulary("word_bpe_49k.json"))
+    encoder = WordEncoder(right.to_str())
+    batch = ["Quiet roads, quiet\nroads. " * 500, "", encoder.marks[0] + " quiet  roads"]
+    encoder.known = Counted()
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(batch)] == [
+        right.encode(t, add_special_tokens=False).ids for t in batch]
+    assert encoder.known.asked < 50
+
+
 def test_balance():
     sizes = np.random.default_rng(3).integers(1, 500, 400).tolist()
     sums = np.bincount(balance(sizes, 16), sizes, 16)
