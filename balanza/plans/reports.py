@@ -92,10 +92,10 @@ def compare_builds(a: Warehouse, b: Warehouse) -> DataFrame:
 
 
 def implementation_diff(spark: SparkSession, folder: str) -> DataFrame:
-    """Compare the loaded warehouse, which conforms names row by row, with a second build that conforms
-    each distinct raw value once and joins the result back. Counts and sums must agree exactly."""
+    """Compare the loaded warehouse, which conforms each distinct raw value once and joins the result
+    back, with a second build that conforms names row by row. Counts and sums must agree exactly."""
     return compare_builds(loaded_warehouse(spark, folder),
-                          Warehouse.from_folder(spark, folder, stage=True, conform_by_dictionary=True))
+                          Warehouse.from_folder(spark, folder, stage=True, conform_by_row=True))
 
 
 def event_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -49,3 +49,18 @@ def test_keyed_rows_are_dealt_out_before_equal_ones_are_counted(spark):
     """Counted where they are read, rows that all differ would fill a task's memory."""
     text = plan(facts.with_row_key(spark.range(10).toDF("v"), "sk"))
     assert 0 < text.rindex("HashAggregate") < text.rindex("Exchange")
+
+
+def test_staged_loads_apply_the_name_rules_to_distinct_values(spark, tiny, monkeypatch):
+    """On every row these rules would cost more than the rest of the load."""
+    plans, staged = {}, Warehouse._staged
+
+    def recorded(self, df, name, partition_by=None):
+        plans[name] = plan(df)
+        return staged(self, df, name, partition_by)
+
+    monkeypatch.setattr(Warehouse, "_staged", recorded)
+    whole = Warehouse.from_folder(spark, tiny, stage=True).rows
+    assert "dictionaries/names" in plans and "regexp_replace" not in plans["rows"]
+    assert "hashpartitioning" not in plans["rows"] and plans["rows"].count("BroadcastHashJoin") == 4
+    assert whole.exceptAll(Warehouse.from_folder(spark, tiny).rows).isEmpty()
