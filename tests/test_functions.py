@@ -172,3 +172,10 @@ def test_a_trade_name_takes_its_words_apart_once(spark):
     """Words that are split again for every word cost most of a load."""
     plan = spark.createDataFrame([("a",)], "x string").select(trade_name("x").alias("y"))._jdf.queryExecution().analyzed().toString()
     assert plan.count("split(") == 1
+
+
+def test_sheet_dates_of_either_layout(spark):
+    cells = [(" 2025-01-31", "2025-01-31"), ("31/01/2025 ", "2025-01-31"), ("2025/01/31", None), ("31-01-2025", None), ("", None), (None, None)]
+    found = spark.createDataFrame(cells, "v string, expected string").select(parse_sheet_date("v").cast("string").alias("found"), "expected")
+    assert "coalesce" not in found._jdf.queryExecution().analyzed().toString()  # a failed attempt is slow
+    assert all(r.found == r.expected for r in found.collect())
