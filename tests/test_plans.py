@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from balanza.operators import facts, olap
 from balanza.operators.dimensions import static_dims
+from balanza.streaming.events import TX_LINES_SCHEMA
+from balanza.streaming.ledger import deliveries
 
 
 def plan(df) -> str:
@@ -51,6 +53,13 @@ def test_keyed_rows_are_dealt_out_before_equal_ones_are_counted(spark):
     assert 0 < text.rindex("HashAggregate") < text.rindex("Exchange")
 
 
+def test_ledger_lines_are_sorted_once(spark):
+    """Nearly all lines differ: sorted where they are read, they would have to be sorted again where they meet."""
+    lines = spark.createDataFrame([], TX_LINES_SCHEMA).where(F.rand() < 2)  # a known empty table would have no plan
+    text = plan(deliveries(lines))
+    assert text.count("SortAggregate") == 2 and text.count("- Sort [") == 1 and text.index("- Sort [") < text.index("Exchange")
+
+
 def test_staged_loads_apply_the_name_rules_to_distinct_values(spark, tiny, monkeypatch):
     """On every row these rules would cost more than the rest of the load."""
     plans, staged = {}, Warehouse._staged
